@@ -1,0 +1,24 @@
+"""Size checks that guard broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows.
+
+    Counts at most `max_rows + 1` rows, so the check stays cheap even when the
+    input is unexpectedly large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark `df` for broadcast only when its row count is proven small.
+
+    Otherwise the plain DataFrame is returned and the planner picks a shuffle
+    join, which adaptive execution can still convert at run time.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
