@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.plans.cleaning import (
+    CLEAN_AIRPORTS_SQL,
+    CLEAN_FLIGHTS_2021_SQL,
+    CLEAN_FLIGHTS_2022_SQL,
+    CLEAN_FLIGHTS_SQL,
+    RENTAL_ANALYTICS_SQL,
     clean_airports,
     clean_flights,
     clean_rentals,
@@ -187,3 +192,25 @@ def export_by_month(clean: DataFrame, table: str) -> DataFrame:
     return written.groupBy(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------------------
+# What the loads leave behind, in DuckDB SQL over views named after the feeds.
+
+LAND_AIRPORT_FEED_SQL = "SELECT * FROM airports"
+LAND_FLIGHT_FEEDS_SQL = """SELECT '2021' AS feed, CAST(count(*) AS BIGINT) AS rows, 10 AS columns
+FROM flights_2021
+UNION ALL SELECT '2022', CAST(count(*) AS BIGINT), 11 FROM flights_2022"""
+LAND_RENTAL_FEEDS_SQL = """SELECT 'rental_listings' AS feed, CAST(count(*) AS BIGINT) AS rows,
+  15 AS columns FROM rental_listings
+UNION ALL SELECT 'us_states', CAST(count(*) AS BIGINT), 8 FROM us_states"""
+REFRESH_FLIGHTS_WEEKLY_SQL = f"""SELECT 'flights_db.aeropuerto_detalles_tabla' AS table_name,
+  CAST(count(*) AS BIGINT) AS rows FROM ({CLEAN_AIRPORTS_SQL})
+UNION ALL SELECT 'flights_db.aeropuerto_tabla', CAST(count(*) AS BIGINT) FROM ({CLEAN_FLIGHTS_SQL})"""
+REFRESH_RENTALS_WEEKLY_SQL = f"""SELECT 'car_rental_db.car_rental_analytics' AS table_name,
+  CAST(count(*) AS BIGINT) AS rows FROM ({RENTAL_ANALYTICS_SQL})"""
+MERGE_FLIGHT_PERIOD_SQL = f"""SELECT *, '2021' AS period FROM ({CLEAN_FLIGHTS_2021_SQL})
+UNION ALL SELECT *, '2022' AS period FROM ({CLEAN_FLIGHTS_2022_SQL})"""
+EXPORT_FLIGHTS_BY_MONTH_SQL = f"""SELECT CAST(year(fecha) AS INTEGER) AS year,
+  CAST(month(fecha) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS rows
+FROM ({CLEAN_FLIGHTS_SQL}) GROUP BY 1, 2"""

@@ -23,15 +23,17 @@ from feedworks.functions import (
     to_double,
     to_int,
 )
+from feedworks.operators.relational import project
 from feedworks.plans.cleaning import (
     DOMESTIC_CLASSES,
     EXCLUDED_STATE,
     FLIGHT_COLUMNS,
+    _sql_double,
+    _sql_int,
+    _sql_strip,
     flight_projection,
     is_domestic,
 )
-from feedworks.operators.relational import project
-from feedworks.plans.cleaning import _sql_double, _sql_int, _sql_strip
 from feedworks.sources.feeds import FLIGHT_HEADERS
 
 FLIGHT_CHECKS = (
@@ -372,3 +374,38 @@ FROM (SELECT *, CASE
     WHEN {_BAD_NUMBERS} THEN 'bad_number'
   END AS reason FROM rental_listings)
 WHERE reason IS NOT NULL"""
+
+_DMS_NUM = "(\\d+(?:\\.\\d+)?)"
+_DMS_PART = f"\\s*{_DMS_NUM}\\s*°\\s*{_DMS_NUM}\\s*''\\s*{_DMS_NUM}\\s*\"\\s*([NSEW])\\s*"
+_DMS_RE = f"^{_DMS_PART}{_DMS_PART}$"
+
+
+def _sql_dms_part(i: int) -> str:
+    g = 4 * i
+    mag = (
+        f"(CAST(regexp_extract(coordenadas, '{_DMS_RE}', {g + 1}) AS DOUBLE)"
+        f" + CAST(regexp_extract(coordenadas, '{_DMS_RE}', {g + 2}) AS DOUBLE) / 60.0"
+        f" + CAST(regexp_extract(coordenadas, '{_DMS_RE}', {g + 3}) AS DOUBLE) / 3600.0)"
+    )
+    hemi = f"regexp_extract(coordenadas, '{_DMS_RE}', {g + 4})"
+    return f"CASE WHEN {hemi} IN ('S', 'W') THEN -{mag} ELSE {mag} END", hemi
+
+
+def _sql_coordinate_check() -> str:
+    v1, h1 = _sql_dms_part(0)
+    v2, h2 = _sql_dms_part(1)
+    first_lat = f"({h1} IN ('N', 'S') AND {h2} IN ('E', 'W'))"
+    second_lat = f"({h2} IN ('N', 'S') AND {h1} IN ('E', 'W'))"
+    return f"""SELECT local, lat_text, lon_text,
+  abs(lat_text - lat) > 1.0 / 3600 OR abs(lon_text - lon) > 1.0 / 3600 AS mismatch
+FROM (SELECT local,
+    CASE WHEN regexp_matches(coordenadas, '{_DMS_RE}') AND {first_lat} THEN {v1}
+         WHEN regexp_matches(coordenadas, '{_DMS_RE}') AND {second_lat} THEN {v2} END AS lat_text,
+    CASE WHEN regexp_matches(coordenadas, '{_DMS_RE}') AND {first_lat} THEN {v2}
+         WHEN regexp_matches(coordenadas, '{_DMS_RE}') AND {second_lat} THEN {v1} END AS lon_text,
+    {_sql_double('latitud')} AS lat, {_sql_double('longitud')} AS lon
+  FROM airports)
+WHERE lat_text IS NOT NULL AND lon_text IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL"""
+
+
+AIRPORT_COORDINATE_CHECK_SQL = _sql_coordinate_check()
