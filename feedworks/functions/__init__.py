@@ -9,7 +9,6 @@ from feedworks.functions.parse import (
     parse_date,
     parse_time,
     scale_to_int,
-    strip_space,
     to_double,
     to_float,
     to_int,
@@ -28,7 +27,6 @@ __all__ = [
     "parse_date",
     "parse_time",
     "scale_to_int",
-    "strip_space",
     "to_double",
     "to_float",
     "to_int",

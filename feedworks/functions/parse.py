@@ -25,22 +25,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_space(c: Column | str) -> Column:
-    """Remove white space (blanks, tabs, line breaks) around the text."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-
-
 def is_decimal(c: Column | str) -> Column:
     """True when the text is an optionally signed decimal number, white space around allowed.
 
     NULL stays NULL, so callers decide how a missing value counts.
     """
-    return strip_space(c).rlike(f"^{DECIMAL_PATTERN}$")
+    return _col(c).rlike(rf"^\s*{DECIMAL_PATTERN}\s*$")
 
 
 def is_float_text(c: Column | str) -> Column:
     """True when the text is a decimal number, optionally with an exponent."""
-    return strip_space(c).rlike(f"^{FLOAT_PATTERN}$")
+    return _col(c).rlike(rf"^\s*{FLOAT_PATTERN}\s*$")
 
 
 def lower_text(c: Column | str) -> Column:
@@ -53,30 +48,33 @@ def to_int(c: Column | str) -> Column:
 
     The fraction is cut toward zero ("12.7" -> 12, "-12.7" -> -12, ".5" -> 0).
     Text that is not such a number ("n/a", "1e2", "1,234", "$45") or whose
-    value does not fit 32 bits gives NULL.
+    value does not fit 32 bits gives NULL. One regular-expression check
+    validates the text; the integer part is the text before the first '.',
+    and Spark's cast trims the surrounding white space.
     """
-    text = strip_space(c)
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?(\d*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(is_decimal(c), whole.try_cast("int"))
+    text = _col(c)
+    whole = F.substring_index(text, ".", 1)
+    return F.when(
+        is_decimal(text),
+        F.when(whole.rlike(r"\d"), whole.try_cast("int")).otherwise(F.lit(0)),
+    )
 
 
 def to_float(c: Column | str) -> Column:
     """Text as a 32-bit FLOAT: plain or exponent notation with '.', or 'NaN'.
 
-    White space around the value is allowed; anything else ("1,5", "lejos")
-    gives NULL.
+    White space around the value is allowed; anything else ("1,5", "lejos",
+    "1.5f") gives NULL.
     """
-    text = strip_space(c)
-    readable = text.rlike(f"^{FLOAT_PATTERN}$") | (text == F.lit("NaN"))
+    text = _col(c)
+    readable = text.rlike(rf"^\s*({FLOAT_PATTERN}|NaN)\s*$")
     return F.when(readable, text.try_cast("float"))
 
 
 def to_double(c: Column | str) -> Column:
     """Text as a DOUBLE in plain or exponent notation; NULL when unreadable."""
-    text = strip_space(c)
-    return F.when(text.rlike(f"^{FLOAT_PATTERN}$"), text.try_cast("double"))
+    text = _col(c)
+    return F.when(is_float_text(text), text.try_cast("double"))
 
 
 def scale_to_int(c: Column | str, factor: int) -> Column:

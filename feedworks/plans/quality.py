@@ -19,7 +19,6 @@ from feedworks.functions import (
     is_float_text,
     parse_date,
     parse_time,
-    strip_space,
     to_double,
     to_int,
 )
@@ -85,8 +84,8 @@ def flight_checks() -> dict[str, Column]:
 
 def rental_checks() -> dict[str, Column]:
     rating, state = F.col("rating"), F.col("location_state")
-    year_text = strip_space(F.col("vehicle_year"))
-    year_value = F.when(year_text.rlike(r"^[+-]?\d+$"), year_text.try_cast("int"))
+    year_text = F.col("vehicle_year")
+    year_value = F.when(year_text.rlike(r"^\s*[+-]?\d+\s*$"), year_text.try_cast("int"))
     return {
         "kept": rating.isNotNull() & _true(state != F.lit(EXCLUDED_STATE)),
         "missing_rating": rating.isNull(),
