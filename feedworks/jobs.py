@@ -427,3 +427,21 @@ def export_flights_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def flight_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean domestic flight rows of both periods (not written anywhere)."""
     return _clean(spark, folder)
+
+
+# --- CSV deliveries ---------------------------------------------------------
+
+def flights_from_csv(spark: SparkSession, path_2021: str, path_2022: str, sep: str = ";") -> DataFrame:
+    """Clean both flight periods delivered as CSV files with a header row, appended."""
+    feeds = loads.resolve_feeds(
+        spark, {"flights_2021": path_2021, "flights_2022": path_2022}, fmt="csv", sep=sep
+    )
+    return clean_both_periods(feeds["flights_2021"], feeds["flights_2022"])
+
+
+def rentals_from_csv(spark: SparkSession, rentals_path: str, states_path: str,
+                     rentals_sep: str = ",", states_sep: str = ";") -> DataFrame:
+    """Rental analytics rows from a comma-separated listings file and a ';' state lookup."""
+    rentals = loads.resolve_feeds(spark, {"rental_listings": rentals_path}, fmt="csv", sep=rentals_sep)
+    states = loads.resolve_feeds(spark, {"us_states": states_path}, fmt="csv", sep=states_sep)
+    return rental_analytics(rentals["rental_listings"], states["us_states"])

@@ -142,3 +142,9 @@ def stack_columns(
 ) -> DataFrame:
     """Turn several columns into (label, value) rows, one per input column."""
     return df.unpivot(list(keep_cols), list(columns), label, value)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Register `df` as a session view under `name` (replacing any earlier one) for SQL use."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
