@@ -193,6 +193,11 @@ def forecast_passengers(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- rental analytics -------------------------------------------------------
 
+def rental_analytics_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated listings outside Texas with their state names (the analytics rows, not written)."""
+    return _analytics(spark, folder)
+
+
 def rentals_by_fuel_type(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, average rating and trips per fuel type."""
     return rq.rentals_by_fuel_type(_analytics(spark, folder))

@@ -63,6 +63,10 @@ def create_table(df: DataFrame, table: str, partition_by: list[str] | None = Non
     """First load: create the database and a Parquet table filled with `df`.
 
     An existing table is left untouched. Returns True when the table was made.
+    When the catalog does not know the table but its folder already exists (a
+    session catalog that did not outlive the warehouse folder), that folder is
+    adopted as the table's location and filled with `df`, as a persistent
+    catalog would have it.
     """
     spark = df.sparkSession
     ensure_database(spark, table)
@@ -71,10 +75,26 @@ def create_table(df: DataFrame, table: str, partition_by: list[str] | None = Non
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    try:
+        writer.saveAsTable(table)
+    except Exception as err:
+        condition = getattr(err, "getCondition", lambda: None)()
+        if condition != "LOCATION_ALREADY_EXISTS":
+            raise
+        location = err.getMessageParameters()["location"].strip("'")
+        _adopt_location(df, table, location, partition_by)
     return True
 
 
+def _adopt_location(df: DataFrame, table: str, location: str,
+                    partition_by: list[str] | None) -> None:
+    spark = df.sparkSession
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{location}'")
+    df.write.insertInto(table, overwrite=True)
+
+
 def truncate(spark: SparkSession, table: str) -> None:
     """Remove every row and keep the schema; a missing table raises."""
     spark.sql(f"TRUNCATE TABLE {table}")
@@ -125,7 +145,7 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
 
     With an unchanged schema this is `refresh_table`. Otherwise the rows are
     written to a staging table first, and only after that write succeeded is
-    the old table dropped and the staging table renamed into its place.
+    the old table dropped and re-created from the staging copy.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
@@ -136,7 +156,8 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
         staging = _staging_name(table)
         df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
         spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        create_table(spark.table(staging), table)
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
         return spark.table(table)
     return refresh_table(df, table)
 

@@ -120,3 +120,20 @@ def test_create_leaves_existing_tables_untouched(spark):
     assert spark.table(t).count() == 2
     cols = wh.table_columns(spark, t).collect()
     assert [(c.position, c.column_name, c.data_type) for c in cols] == [(1, "x", "INT"), (2, "y", "STRING")]
+
+
+def test_table_folder_left_by_an_earlier_session_is_adopted(spark):
+    from feedworks.session import warehouse_root
+
+    t = _name("adopt")
+    db, name = t.split(".")
+    wh.ensure_database(spark, t)
+    # A folder at the table's default location that the catalog does not know,
+    # as a fresh session catalog over an existing warehouse would find it.
+    leftover = f"{warehouse_root(spark)}/{db}.db/{name}"
+    _rows(spark, 3).write.parquet(leftover)
+    assert not spark.catalog.tableExists(t)
+    wh.refresh_table(_rows(spark, 2, 7), t)
+    assert sorted(r.x for r in spark.table(t).collect()) == [7, 8]
+    wh.replace_table(_rows(spark, 1).withColumn("z", F.lit(1)), t)
+    assert spark.table(t).columns == ["x", "y", "z"] and spark.table(t).count() == 1
