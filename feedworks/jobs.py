@@ -25,7 +25,7 @@ from feedworks.plans.cleaning import (
     clean_states,
     rental_analytics,
 )
-from feedworks.plans.forecast import passenger_forecast
+from feedworks.plans.forecast import passenger_forecast, passenger_forecast_backtest
 from feedworks.plans.rate_model import rental_rate_model
 from feedworks.sinks import warehouse as wh
 from feedworks.sources.feeds import FeedSet, header_report
@@ -191,6 +191,11 @@ def forecast_passengers(spark: SparkSession, folder: str) -> DataFrame:
     return passenger_forecast(_clean(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the passenger forecast on the last four delivered weeks, against a flat mean."""
+    return passenger_forecast_backtest(_clean(spark, folder))
+
+
 # --- rental analytics -------------------------------------------------------
 
 def rental_analytics_rows(spark: SparkSession, folder: str) -> DataFrame:

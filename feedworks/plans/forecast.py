@@ -58,3 +58,52 @@ def passenger_forecast(
         "weekday",
         F.coalesce("forecast_passengers", F.lit(0.0)).alias("forecast_passengers"),
     )
+
+
+def passenger_forecast_backtest(
+    clean: DataFrame, horizon_days: int = 28, history_weeks: int = 8
+) -> DataFrame:
+    """Score the forecast on the last `horizon_days` delivered days.
+
+    The model is fitted as of `horizon_days` before the last date and compared
+    with the passengers actually delivered per airport and day (0 on days
+    without movements). The baseline predicts each airport's flat daily mean
+    over the same history window. Returns one row:
+    (as_of, horizon_days, rows, mae, flat_mae).
+    """
+    spark = clean.sparkSession
+    last = last_date(clean)
+    if last is None:
+        return spark.createDataFrame(
+            [], "as_of date, horizon_days int, rows bigint, mae double, flat_mae double"
+        )
+    cutoff = last - dt.timedelta(days=horizon_days)
+    start = cutoff - dt.timedelta(days=7 * history_weeks - 1)
+    forecast = passenger_forecast(clean, horizon_days, history_weeks, as_of=cutoff)
+    dated = clean.where(F.col("fecha").isNotNull())
+    actual = (
+        dated.where(F.col("fecha") > F.lit(cutoff))
+        .groupBy("aeropuerto", "fecha")
+        .agg(F.sum("pasajeros").alias("actual"))
+    )
+    flat = (
+        dated.where(F.col("fecha").between(F.lit(start), F.lit(cutoff)))
+        .groupBy("aeropuerto")
+        .agg((F.sum("pasajeros") / F.lit(7.0 * history_weeks)).alias("flat"))
+    )
+    scored = (
+        forecast.join(actual, ["aeropuerto", "fecha"], "left")
+        .join(flat, "aeropuerto", "left")
+        .withColumn("actual", F.coalesce("actual", F.lit(0)).cast("double"))
+    )
+    return scored.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast_passengers"))).alias("mae"),
+        F.avg(F.abs(F.col("actual") - F.col("flat"))).alias("flat_mae"),
+    ).select(
+        F.lit(cutoff).alias("as_of"),
+        F.lit(horizon_days).cast("int").alias("horizon_days"),
+        "rows",
+        "mae",
+        "flat_mae",
+    )

@@ -143,3 +143,31 @@ def test_forecast_back_test_beats_flat_mean(spark, medium_dir):
     err_flat = sum(abs(actual.get((r.aeropuerto, r.fecha), 0) - flat[r.aeropuerto]) for r in forecast)
     assert len(forecast) > 0
     assert err_model <= err_flat * 1.05
+
+
+def test_forecast_backtest_matches_brute_force(spark, small_dir):
+    from feedworks.plans.forecast import passenger_forecast_backtest
+
+    clean = _clean(spark, small_dir)
+    row = passenger_forecast_backtest(clean).first()
+    daily = defaultdict(int)
+    for r in clean.where("fecha IS NOT NULL").select("aeropuerto", "fecha", "pasajeros").collect():
+        daily[(r.aeropuerto, r.fecha)] += r.pasajeros
+    last = max(d for _, d in daily)
+    cutoff = last - dt.timedelta(days=28)
+    start = cutoff - dt.timedelta(days=55)
+    history = {k: v for k, v in daily.items() if start <= k[1] <= cutoff}
+    airports = sorted({a for a, _ in history})
+    errs, flat_errs = [], []
+    for a in airports:
+        flat = sum(v for (x, _), v in history.items() if x == a) / 56.0
+        for i in range(1, 29):
+            d = cutoff + dt.timedelta(days=i)
+            same_weekday = [v for (x, h), v in history.items() if x == a and h.weekday() == d.weekday()]
+            pred = sum(same_weekday) / 8.0
+            actual = daily.get((a, d), 0)
+            errs.append(abs(actual - pred))
+            flat_errs.append(abs(actual - flat))
+    assert row.as_of == cutoff and row.rows == len(errs)
+    assert row.mae == pytest.approx(sum(errs) / len(errs))
+    assert row.flat_mae == pytest.approx(sum(flat_errs) / len(flat_errs))
