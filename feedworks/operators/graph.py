@@ -1,13 +1,15 @@
 """Iterative graph algorithms expressed as DataFrame joins and aggregations.
 
-Each iteration is one join of the edge list with the current per-node state
-followed by an aggregation per node, so the work spreads over the cluster by
-node key. Only one scalar per iteration (a convergence measure) reaches the
-driver. The per-node state is checkpointed to the cluster's checkpoint folder
-after every iteration: the new state is built from the previous state
-twice (its join partner is derived from it), so without cutting lineage the
-plan would double each round. Checkpointing also means a lost executor never
-forces a recompute from the first iteration.
+Each round is one join of the (small, aggregated) edge list with the current
+per-node state followed by an aggregation per node, so the work spreads over
+the cluster by node key. Only one row of convergence figures per round reaches
+the driver. Every edge list carries an extra self-row per node, so a round
+reads the previous state once and gets both the neighbours' values and the
+node's own previous value from the same join. The state is checkpointed to the
+cluster's checkpoint folder after every round: merely caching it lets the
+optimised plan grow with every round (each round's plan embeds the previous
+ones), while a checkpoint starts each round from a plain scan. It also means
+a lost executor never forces a recompute from the first round.
 """
 
 from __future__ import annotations
@@ -17,9 +19,8 @@ from pyspark.sql import functions as F
 
 from feedworks.session import checkpoint_root
 
-
 def _persist(df: DataFrame) -> DataFrame:
-    """Materialise per-node state in the checkpoint folder and cut its lineage."""
+    """Materialise the per-node state in the checkpoint folder and cut its lineage."""
     return df.checkpoint(eager=True)
 
 
@@ -45,21 +46,23 @@ def pagerank(
     score uniformly over all nodes. Iterates until the L1 change is below
     `tol`. Scores add up to 1.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_total = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
+    nodes = graph_nodes(weights)
+    # p is NULL on the self-row that carries a node's own previous score.
     links = (
         weights.join(out_total, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .cache()
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                  F.lit(None).cast("double").alias("p")))
+        .checkpoint(eager=True)
     )
-    nodes = graph_nodes(weights)
     has_out = out_total.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
     base = (
         nodes.join(has_out, "node", "left")
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .cache()
+        .checkpoint(eager=True)
     )
     n = base.count()
     if n == 0:
@@ -67,19 +70,21 @@ def pagerank(
     ranks = _persist(base.withColumn("score", F.lit(1.0 / n)))
     dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for it in range(1, max_iter + 1):
-        contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("score")).alias("c"))
-        )
         teleport = (1.0 - damping) / n + damping * dangling_mass / n
+        own = F.col("p").isNull()
         new = (
-            ranks.join(contrib, "node", "left")
+            links.join(ranks.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(
+                F.sum(F.col("p") * F.col("score")).alias("c"),
+                F.max(F.when(own, F.col("score"))).alias("prev"),
+                F.bool_or(F.when(own, F.col("dangling"))).alias("dangling"),
+            )
             .select(
                 "node",
                 "dangling",
                 (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-                F.col("score").alias("prev"),
+                "prev",
             )
         )
         new = _persist(new)
@@ -103,28 +108,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     bounded by the graph's diameter.
     """
     checkpoint_root(edges.sparkSession)
+    nodes = graph_nodes(edges)
+    # Both directions of every edge, plus a self-row per node carrying its own label.
     und = (
         edges.select("src", "dst")
         .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
+        .withColumn("own", F.lit(False))
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                                  F.lit(True).alias("own")))
         .distinct()
-        .cache()
+        .checkpoint(eager=True)
     )
-    labels = _persist(graph_nodes(edges).select("node", F.col("node").alias("label")))
+    labels = _persist(nodes.select("node", F.col("node").alias("label")))
     while True:
-        offered = (
+        new = (
             und.join(labels.select(F.col("node").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        new = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+            .agg(
+                F.min("label").alias("label"),
+                F.max(F.when(F.col("own"), F.col("label"))).alias("prev"),
+            )
         )
         new = _persist(new)
-        changed = new.where(F.col("changed")).count()
-        labels = new.drop("changed")
+        changed = new.where(F.col("label") < F.col("prev")).count()
+        labels = new.drop("prev")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
@@ -134,7 +142,9 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
     """Fewest undirected hops from `source` to every reachable node: (node, hops).
 
     Expands the frontier one ring per round with a join and an anti join
-    against the nodes already reached.
+    against the nodes already reached. Both the ring and the reached set are
+    checkpointed each round, since each round reads the reached set twice;
+    the number of rounds is the source's eccentricity.
     """
     checkpoint_root(edges.sparkSession)
     spark = edges.sparkSession
@@ -144,7 +154,7 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
         .distinct()
         .cache()
     )
-    reached = _persist(spark.createDataFrame([(source, 0)], "node string, hops int"))
+    reached = spark.createDataFrame([(source, 0)], "node string, hops int").checkpoint(eager=True)
     frontier = reached
     hops = 0
     while True:
@@ -156,9 +166,9 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
             .join(reached.select("node"), "node", "left_anti")
             .select("node", F.lit(hops).alias("hops"))
         )
-        ring = _persist(ring)
+        ring = ring.checkpoint(eager=True)
         if ring.count() == 0:
             break
-        reached = _persist(reached.unionByName(ring))
+        reached = reached.unionByName(ring).checkpoint(eager=True)
         frontier = ring
     return reached

@@ -49,7 +49,7 @@ def passenger_forecast(
     # expands the dates per airport, and weekdays without history forecast 0.
     first_day = F.date_add(F.lit(cutoff), 1)
     final_day = F.date_add(F.lit(cutoff), horizon_days)
-    future = history.select("aeropuerto").distinct().select(
+    future = per_weekday.select("aeropuerto").distinct().select(
         "aeropuerto", F.explode(F.sequence(first_day, final_day)).alias("fecha")
     ).withColumn("weekday", F.dayofweek("fecha"))
     return future.join(per_weekday, ["aeropuerto", "weekday"], "left").select(
