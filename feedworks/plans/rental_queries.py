@@ -175,7 +175,7 @@ GROUP BY 1"""
 def duplicate_state_codes(states: DataFrame) -> DataFrame:
     """Codes listed more than once in the clean lookup, with their names sorted.
 
-    The lookup is a fixed-size reference feed, so gathering the names of one
+    The lookup is a fixed-size feed, so gathering the names of one
     code is bounded by the feed itself.
     """
     return (
