@@ -178,11 +178,18 @@ def merge_period(clean_period: DataFrame, table: str, period: str) -> DataFrame:
 def export_by_month(clean: DataFrame, table: str) -> DataFrame:
     """Write clean flights to a table folder partitioned by year and month of fecha.
 
-    Undated rows land in the partition with NULL year and month. A rerun
+    Undated rows land in the partition with NULL year and month. Rows are
+    range-partitioned by month first, so the number of files stays near the
+    number of tasks. A rerun
     replaces the folder's contents. Returns (year, month, rows) per partition,
     read back from what was written.
     """
     dated = clean.withColumn("year", F.year("fecha")).withColumn("month", F.month("fecha"))
+    # Range-partition on (year, month, row hash): each task then writes into one or two
+    # month folders instead of one file per month it happens to hold, and the hash
+    # splits a month holding many rows across several tasks.
+    spread = F.xxhash64(*[F.col(c) for c in clean.columns])
+    dated = dated.repartitionByRange("year", "month", spread)
     spark = clean.sparkSession
     if wh.table_exists(spark, table):
         wh.refresh_table(dated, table)
