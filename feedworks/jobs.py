@@ -171,6 +171,11 @@ def approx_passenger_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return fq.approx_passenger_quantiles(_clean(spark, folder))
 
 
+def route_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements per route and weekday relative to the route's daily mean."""
+    return fq.route_weekday_profile(_clean(spark, folder))
+
+
 def route_network_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of airports in the directed route network."""
     return network.route_network_rank(_clean(spark, folder))
@@ -233,6 +238,11 @@ def owner_fleet_rank(spark: SparkSession, folder: str) -> DataFrame:
     return rq.owner_fleet_rank(_analytics(spark, folder))
 
 
+def owner_state_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owner: states served, main state and share of listings outside it."""
+    return rq.owner_state_spread(_analytics(spark, folder))
+
+
 def top_cities_by_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cities whose listings account for the most trips."""
     return rq.top_cities_by_trips(_analytics(spark, folder))

@@ -591,3 +591,40 @@ def approx_passenger_quantiles(clean: DataFrame, accuracy: int = 10_000) -> Data
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+def route_weekday_profile(clean: DataFrame) -> DataFrame:
+    """Movements per unordered airport pair and ISO weekday, relative to the pair's daily mean.
+
+    weekday runs 1 (Monday) to 7 (Sunday); ratio = movements / (pair movements / 7), so a
+    route flown evenly scores 1 every day and a weekend-only route scores 0 on weekdays
+    (weekdays without movements have no row). Dated rows with a counterpart only.
+    """
+    a, b = F.col("aeropuerto"), F.col("origen_destino")
+    per_day = (
+        clean.where(F.col("fecha").isNotNull() & b.isNotNull())
+        .groupBy(
+            F.least(a, b).alias("airport_a"),
+            F.greatest(a, b).alias("airport_b"),
+            (F.weekday("fecha") + 1).alias("weekday"),
+        )
+        .agg(F.count(F.lit(1)).alias("movements"))
+    )
+    pair_total = F.sum("movements").over(Window.partitionBy("airport_a", "airport_b"))
+    return per_day.select(
+        "airport_a",
+        "airport_b",
+        F.col("weekday").cast("int"),
+        "movements",
+        (F.col("movements") / (pair_total / F.lit(7.0))).alias("ratio"),
+    )
+
+
+ROUTE_WEEKDAY_PROFILE_SQL = with_clean_flights(
+    """SELECT airport_a, airport_b, weekday, movements,
+  movements / (sum(movements) OVER (PARTITION BY airport_a, airport_b) / 7.0) AS ratio
+FROM (SELECT least(aeropuerto, origen_destino) AS airport_a,
+             greatest(aeropuerto, origen_destino) AS airport_b,
+             CAST(isodow(fecha) AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS movements
+      FROM clean WHERE fecha IS NOT NULL AND origen_destino IS NOT NULL GROUP BY 1, 2, 3)"""
+)

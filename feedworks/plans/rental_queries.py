@@ -12,7 +12,7 @@ the feeds; tests compare the Spark result with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions import to_double
@@ -252,3 +252,39 @@ def approx_rate_quantiles_by_state(analytics: DataFrame, accuracy: int = 10_000)
         F.col("q")[0].cast("int").alias("median_rate"),
         F.col("q")[1].cast("int").alias("p90_rate"),
     )
+
+
+def owner_state_spread(analytics: DataFrame) -> DataFrame:
+    """Per owner: listings with a known state, states served, main state and share outside it.
+
+    The main state has the most of the owner's listings, ties to the smallest name. The
+    ranking window runs over one row per (owner, state), so it stays small however many
+    listings an owner has.
+    """
+    per_state = (
+        analytics.where(F.col("owner_id").isNotNull() & F.col("state_name").isNotNull())
+        .groupBy("owner_id", "state_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy("owner_id").orderBy(F.col("n").desc(), F.col("state_name").asc())
+    ranked = per_state.withColumn("__pos", F.row_number().over(w))
+    return ranked.groupBy("owner_id").agg(
+        F.sum("n").cast("bigint").alias("listings"),
+        F.count(F.lit(1)).alias("states"),
+        F.max(F.when(F.col("__pos") == 1, F.col("state_name"))).alias("main_state"),
+        (F.lit(1.0) - F.max(F.when(F.col("__pos") == 1, F.col("n"))) / F.sum("n")).alias(
+            "outside_share"
+        ),
+    )
+
+
+OWNER_STATE_SPREAD_SQL = with_analytics(
+    """SELECT owner_id, CAST(sum(n) AS BIGINT) AS listings, CAST(count(*) AS BIGINT) AS states,
+  max(CASE WHEN pos = 1 THEN state_name END) AS main_state,
+  1.0 - max(CASE WHEN pos = 1 THEN n END) / sum(n) AS outside_share
+FROM (SELECT owner_id, state_name, n,
+             row_number() OVER (PARTITION BY owner_id ORDER BY n DESC, state_name) AS pos
+      FROM (SELECT owner_id, state_name, count(*) AS n FROM analytics
+            WHERE owner_id IS NOT NULL AND state_name IS NOT NULL GROUP BY 1, 2))
+GROUP BY owner_id"""
+)

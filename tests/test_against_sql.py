@@ -67,6 +67,8 @@ CASES = {
     "duplicate_state_codes": (jobs.duplicate_state_codes, rq.DUPLICATE_STATE_CODES_SQL),
     "distinct_rentals": (jobs.distinct_rentals, rq.DISTINCT_RENTALS_SQL),
     "rental_location_grid": (jobs.rental_location_grid, rq.RENTAL_LOCATION_GRID_SQL),
+    "route_weekday_profile": (jobs.route_weekday_profile, fq.ROUTE_WEEKDAY_PROFILE_SQL),
+    "owner_state_spread": (jobs.owner_state_spread, rq.OWNER_STATE_SPREAD_SQL),
 }
 
 
