@@ -120,17 +120,14 @@ def refresh_table(df: DataFrame, table: str, create: bool = True) -> DataFrame:
     target keeps its old rows. The target is then overwritten by a plain copy
     of the staging table, and the staging table is dropped. If that copy
     itself fails, the staging table is kept for recovery and the error raised.
-    Returns the table as a DataFrame.
+    A missing table is created directly from `df`. Returns the table.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         if not create:
             raise ValueError(f"table {table} does not exist")
-        staging = _staging_name(table)
-        ensure_database(spark, table)
-        df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
-        create_table(spark.table(staging), table)
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        # No old rows to protect: the first load writes the table directly.
+        create_table(df, table)
         return spark.table(table)
     check_schema(df, table)
     staging = _staging_name(table)
