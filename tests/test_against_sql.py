@@ -102,3 +102,18 @@ def test_column_names_follow_the_sql(spark, odd_dir):
         fn, sql = CASES[name]
         want = [d[0] for d in con.execute(sql).description]
         assert fn(spark, odd_dir).columns == want, name
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["load_flights_table", "load_rental_analytics_table", "flight_feed_quality_report",
+     "quarantine_rental_rows", "airport_coordinate_check"],
+)
+def test_matches_sql_with_ansi_mode_off(spark, odd_dir, name):
+    fn, sql = CASES[name]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(fn(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
