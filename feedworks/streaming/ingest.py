@@ -56,8 +56,13 @@ def _run(writer, available_now: bool, max_batches: int | None) -> StreamingQuery
         return query
     query = writer.trigger(processingTime="0 seconds").start()
     if max_batches:
-        while query.isActive and (query.lastProgress is None or
-                                  query.lastProgress["batchId"] + 1 < max_batches):
+        while query.isActive:
+            progress, status = query.lastProgress, query.status
+            if progress is not None and (
+                progress["batchId"] + 1 >= max_batches
+                or not (status["isDataAvailable"] or status["isTriggerActive"])
+            ):
+                break
             query.awaitTermination(0.5)
         query.stop()
     return query
@@ -74,7 +79,8 @@ def ingest_flight_files(
     """Clean every arriving flight-period file and append its rows to `output`.
 
     Runs until the files present at start are processed (`availableNow`), or
-    stops after `max_batches` batches. Returns the finished query.
+    stops after `max_batches` batches (or earlier, once no file is left).
+    Returns the finished query.
     """
     clean = clean_flights(_source(spark, incoming, FLIGHT_STREAM_SCHEMA, max_files_per_trigger))
     writer = (

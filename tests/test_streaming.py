@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedworks.plans.cleaning import clean_both_periods, rental_analytics
+from feedworks.plans.cleaning import clean_both_periods, clean_flights, rental_analytics
 from feedworks.sources.feeds import FeedSet
 from feedworks.streaming.ingest import (
     daily_airport_counts,
@@ -58,3 +58,12 @@ def test_daily_counts_count_late_rows_and_survive_restart(spark, odd_dir, tmp_pa
         .agg(F.count(F.lit(1)).alias("movements"), F.sum("pasajeros").cast("bigint").alias("passengers"))
     )
     assert as_bag(spark.table(table).collect()) == as_bag(want.collect())
+
+
+def test_batch_limit_beyond_the_files_still_returns(spark, odd_dir, tmp_path):
+    incoming, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    spark.read.parquet(f"{odd_dir}/flights_2022.parquet").coalesce(1).write.parquet(incoming)
+    ingest_flight_files(spark, incoming, out, ck, max_files_per_trigger=1, max_batches=5)
+    f = FeedSet(spark, odd_dir)
+    want = clean_flights(f.flights_2022)
+    assert read_ingested(spark, out).count() == want.count()
