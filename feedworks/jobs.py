@@ -326,18 +326,18 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 QUARANTINE_FLIGHTS_TABLE = "flights_db.aeropuerto_cuarentena"
-CHECKED_FLIGHTS_TABLE = "flights_db.aeropuerto_tabla_validada"
 QUARANTINE_RENTALS_TABLE = "car_rental_db.car_rental_quarantine"
 
 
 def quarantine_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Load passing domestic rows and write failing ones, with reasons, to a quarantine table."""
+    """Strict flights load: passing domestic rows reload the flights table, failing ones
+    are written with their first failing check to a quarantine table (returned)."""
     f = FeedSet(spark, folder)
     passing, held = quality.quarantine_flight_rows(
         {"2021": f.flights_2021, "2022": f.flights_2022}
     )
     wh.refresh_table(held, QUARANTINE_FLIGHTS_TABLE)
-    wh.refresh_table(passing, CHECKED_FLIGHTS_TABLE)
+    wh.refresh_table(passing, wh.FLIGHTS_TABLE)
     return spark.table(QUARANTINE_FLIGHTS_TABLE)
 
 

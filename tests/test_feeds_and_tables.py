@@ -44,3 +44,14 @@ def test_warehouse_layout(spark, odd_dir):
     rentals = sorted(layout[wh.RENTAL_ANALYTICS_TABLE])
     assert [c for _, c, _ in rentals] == list(ANALYTICS_COLUMNS)
     assert [p for p, _, _ in rentals] == list(range(1, 12))
+
+
+def test_strict_flight_load_splits_every_domestic_row(spark, odd_dir):
+    from feedworks.plans.cleaning import clean_both_periods
+
+    held = jobs.quarantine_flight_rows(spark, odd_dir).count()
+    loaded = spark.table(wh.FLIGHTS_TABLE)
+    f = FeedSet(spark, odd_dir)
+    domestic = clean_both_periods(f.flights_2021, f.flights_2022)
+    assert held > 0 and loaded.count() + held == domestic.count()
+    assert loaded.where("fecha IS NULL OR horaUTC IS NULL").count() == 0
