@@ -137,3 +137,16 @@ def test_table_folder_left_by_an_earlier_session_is_adopted(spark):
     assert sorted(r.x for r in spark.table(t).collect()) == [7, 8]
     wh.replace_table(_rows(spark, 1).withColumn("z", F.lit(1)), t)
     assert spark.table(t).columns == ["x", "y", "z"] and spark.table(t).count() == 1
+
+
+def test_landing_replaces_snapshot_and_keeps_it_on_missing_delivery(spark, odd_dir, small_dir, tmp_path):
+    feed = "airports"
+    first = loads.land_snapshots(loads.resolve_feeds(spark, {feed: f"{odd_dir}/{feed}.parquet"}))
+    odd_rows = spark.read.parquet(f"{odd_dir}/{feed}.parquet").count()
+    assert spark.table(first[feed]).count() == odd_rows
+    loads.land_snapshots(loads.resolve_feeds(spark, {feed: f"{small_dir}/{feed}.parquet"}))
+    small_rows = spark.read.parquet(f"{small_dir}/{feed}.parquet").count()
+    assert spark.table(first[feed]).count() == small_rows != odd_rows
+    with pytest.raises(Exception):
+        loads.land_snapshots(loads.resolve_feeds(spark, {feed: str(tmp_path / "gone.parquet")}))
+    assert spark.table(first[feed]).count() == small_rows
