@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import decontamination, mixing
+from feedworks.llm import decontamination, mixing, ngram_join
 from feedworks.llm.common import read_table
 
 
@@ -28,3 +28,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their distinct runs of four words."""
+    docs = read_table(spark, folder, "documents")
+    return ngram_join.similar_documents(docs, n=4, similarity=0.85).withColumnRenamed(
+        "n_ngrams", "n_shingles"
+    )
