@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm import decontamination, mixing, ngram_join
-from feedworks.llm.common import read_table
+from feedworks.llm import (
+    decontamination,
+    language,
+    mixing,
+    ngram_join,
+    quality,
+    repeated_spans,
+    wrappers,
+)
+from feedworks.llm.common import held_out, read_table
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +44,47 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_documents(docs, n=4, similarity=0.85).withColumnRenamed(
         "n_ngrams", "n_shingles"
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", held_out(F.col("doc_id")).alias("held_out")
+    )
+    profiles = language.fit(docs.where("not held_out"))
+    return language.with_language(docs.drop("lang"), profiles).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return (
+        quality.with_quality(docs, quality_model(spark, folder))
+        .select(
+            "doc_id",
+            held_out(F.col("doc_id")).alias("held_out"),
+            "score",
+            (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        )
+    )
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The quality model of a folder's labels, without the documents held out for tests."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return quality.fit(labels, read_table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document or passage has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_spans.drop_repeated_spans(docs)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extract_text(read_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
