@@ -12,6 +12,7 @@ from feedworks.llm import (
     ngram_join,
     quality,
     repeated_spans,
+    vector_search,
     wrappers,
 )
 from feedworks.llm.common import held_out, read_table
@@ -88,3 +89,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return wrappers.extract_text(read_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    component = F.col("embedding")
+    vectors = (
+        read_table(spark, folder, "embeddings")
+        .where(vector_search.usable(component))
+        .select("vec_id", F.transform(
+            component, lambda x: F.floor(x.cast("double") * 1024).cast("bigint")).alias("vector"))
+    )
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
