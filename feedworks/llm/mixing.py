@@ -14,6 +14,7 @@ their block. A source that holds most of the rows is therefore spread over many
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -21,9 +22,6 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.common import saved, word_count
 
-#: Rows that one block of a running total holds on average.
-BLOCK_ROWS = 20_000
-
 
 def source_targets(
     sizes: DataFrame, weights: Sequence[float], share: float = 1.0, max_epochs: int = 3
@@ -79,7 +77,8 @@ def source_targets(
 
 
 def _blocks(rows: int) -> int:
-    return rows // BLOCK_ROWS + 1
+    """As many blocks as each has rows: neither the blocks nor a block's rows become many."""
+    return math.isqrt(rows) + 1
 
 
 def fair_queue(
