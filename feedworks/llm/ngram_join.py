@@ -1,11 +1,14 @@
 """Exact similarity join of documents on their word n-grams, by grouped prefixes.
 
 Two sets with a Jaccard similarity of at least `similarity` must share one of their
-first few n-grams in any fixed order. The order here puts rare n-grams first, so
-passages that many documents quote hardly ever bring two documents together.
-Documents with equal sets are collapsed into one, then sets with equal prefixes and
-sizes into one group. Groups that share enough of their prefixes are expanded, and
-each pair of members is verified on the full sets.
+first few n-grams (their prefixes) in any fixed order. The order here puts rare n-grams
+first, so passages that many documents quote hardly ever bring two documents together.
+
+Documents with equal sets are collapsed into one. Sets with equal prefixes and sizes, and
+sets that agree on most of a few random picks, are compared with one leader each and form
+a group if they are similar; so thousands of near copies make one group, not millions of
+pairs. Groups that share enough of their prefixes are expanded, and each pair of their
+members is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.common import LOWER_ASCII, saved
@@ -26,7 +29,12 @@ from feedworks.llm.linking import components
 #: Cells of the table that estimates how many documents hold an n-gram.
 CELLS = 1 << 18
 
-_SETS_DDL = "doc_id {id}, n_ngrams bigint, signature binary, prefix array<bigint>"
+#: Cells of the table that tells which documents' texts are needed.
+ID_CELLS = 1 << 20
+#: Random picks from each set; similar sets agree on most of them.
+PICKS = 6
+
+_SETS_DDL = "doc_id {id}, n_ngrams bigint, signature binary, prefix array<bigint>, picks array<bigint>"
 
 
 class WordHashes(dict):
@@ -83,6 +91,12 @@ def _cell_counts(docs: DataFrame, n: int) -> np.ndarray:
     return table
 
 
+def random_picks(grams: np.ndarray) -> np.ndarray:
+    """The n-gram that comes first in each of a few random orders."""
+    turns = np.random.default_rng(0).integers(0, 1 << 63, PICKS, np.uint64) | np.uint64(1)
+    return np.array([(grams * turn).min() for turn in turns] if len(grams) else [], np.uint64).view(np.int64)
+
+
 def prefix_length(size: int, similarity: Fraction) -> int:
     """N-grams of a set of which at least one is in every set similar enough."""
     return size - math.ceil(similarity * size) + 1
@@ -94,48 +108,95 @@ def _sets(docs: DataFrame, n: int, similarity: Fraction) -> DataFrame:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, rank = WordHashes(), counts.value
         for batch in batches:
-            sizes, signatures, heads = [], [], []
+            sizes, signatures, heads, picks = [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = ngram_set(text, n, hashes)
                 sizes.append(len(grams))
                 signatures.append(xxhash.xxh3_128_digest(grams.tobytes()))
                 head = np.argsort(rank[_cell(grams)], kind="stable")[:prefix_length(len(grams), similarity)]
                 heads.append(grams[head].view(np.int64) if len(grams) else [])
+                picks.append(random_picks(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()),
-                 pa.array(heads, pa.list_(pa.int64()))],
-                ["doc_id", "n_ngrams", "signature", "prefix"],
+                 pa.array(heads, pa.list_(pa.int64())), pa.array(picks, pa.list_(pa.int64()))],
+                ["doc_id", "n_ngrams", "signature", "prefix", "picks"],
             )
 
     schema = _SETS_DDL.format(id=docs.schema["doc_id"].dataType.simpleString())
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(prefixes, schema)
 
 
-def _least_overlap(a: Column, b: Column, similarity: Fraction) -> Column:
-    """Shared n-grams that two sets of these sizes need, times numerator plus denominator."""
-    return (a + b) * similarity.numerator
+def _leader_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each set with the smallest one that has its prefix and size, or most of its picks."""
+    num, den = similarity.numerator, similarity.denominator
+    picked = sets.select("set", "n_ngrams", F.posexplode("picks").alias("at", "pick"))
+    prefixed = sets.select("set", "n_ngrams", F.lit(-1).alias("at"), F.xxhash64("n_ngrams", "prefix").alias("pick"))
+    marked = picked.unionByName(prefixed)
+    leaders = (
+        marked.groupBy("at", "pick")
+        .agg(F.min(F.struct("set", "n_ngrams")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    )
+    size, other = F.col("n_ngrams"), F.col("first.n_ngrams")
+    return (
+        marked.join(leaders, ["at", "pick"])
+        .where((F.col("set") != F.col("first.set")) & (size * den >= other * num) & (other * den >= size * num))
+        .groupBy(F.col("first.set").alias("src"), F.col("set").alias("dst"))
+        .agg(F.count("*").alias("n"), F.min("at").alias("at"))
+        .where((F.col("n") >= PICKS // 2) | (F.col("at") == -1))
+        .select("src", "dst")
+    )
 
 
-def _group_pairs(groups: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs of groups that may hold similar members.
+def _group_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs (left, right) of groups that may hold similar members.
 
     If c n-grams are in both prefixes, one of the two sets lacks all others of its
-    own prefix in the other, which bounds what the two can share.
+    own prefix in the other, which bounds what the two can share. For groups, the
+    bound holds for any sizes between their smallest and largest member.
     """
     num, den = similarity.numerator, similarity.denominator
-    grams = groups.select("group", "n_ngrams", F.explode("prefix").alias("gram"))
-    a, b = F.col("a.n_ngrams"), F.col("b.n_ngrams")
-    shared = (
-        grams.alias("a").join(grams.alias("b"), "gram")
-        .where((F.col("a.group") < F.col("b.group")) & (a * den >= b * num) & (b * den >= a * num))
+    grams = (
+        members.select("group", "n_ngrams", F.explode("prefix").alias("gram"))
+        .groupBy("gram", "group").agg(F.min("n_ngrams").alias("low"), F.max("n_ngrams").alias("high"))
+    )
+    a, b = grams.alias("a"), grams.alias("b")
+    low, high = F.least("a.low", "b.low"), F.greatest("a.high", "b.high")
+    return (
+        a.join(b, "gram")
+        .where(
+            (F.col("a.group") < F.col("b.group"))
+            & (F.col("a.high") * den >= F.col("b.low") * num)
+            & (F.col("b.high") * den >= F.col("a.low") * num)
+        )
         .groupBy(F.col("a.group").alias("left"), F.col("b.group").alias("right"))
-        .agg(F.count("*").alias("common"), F.first(a).alias("a"), F.first(b).alias("b"))
+        .agg(F.count("*").alias("common"), F.min(low).alias("low"), F.max(high).alias("high"))
+        .where(_enough(F.col("common"), F.col("low"), F.col("high"), similarity))
+        .select("left", "right")
     )
+
+
+def _enough(common: Column, small: Column, large: Column, similarity: Fraction) -> Column:
+    """Whether sets of these sizes can be similar with so many n-grams in both prefixes."""
+    num, den = similarity.numerator, similarity.denominator
     # A prefix leaves out ceil(similarity * size) - 1 n-grams.
-    beyond = F.ceil(F.greatest("a", "b") * num / den) - 1
-    return shared.where(
-        (F.col("common") + beyond) * (num + den) >= _least_overlap(F.col("a"), F.col("b"), similarity)
-    ).select("left", "right")
+    beyond = F.ceil(large * num / den) - 1
+    return (common + beyond) * (num + den) >= (F.greatest(small, F.ceil(large * num / den)) + large) * num
+
+
+def _member_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs (src, dst) of sets in different groups that may be similar."""
+    num, den = similarity.numerator, similarity.denominator
+    side = lambda group, name: members.select(
+        F.col("group").alias(group), F.col("set").alias(name),
+        F.col("n_ngrams").alias(f"{name}_size"), F.col("prefix").alias(f"{name}_prefix"),
+    )
+    small, large = F.least("src_size", "dst_size"), F.greatest("src_size", "dst_size")
+    common = F.size(F.array_intersect("src_prefix", "dst_prefix"))
+    return (
+        _group_pairs(members, similarity).join(side("left", "src"), "left").join(side("right", "dst"), "right")
+        .where((small * den >= large * num) & _enough(common, small, large, similarity))
+        .select("src", "dst")
+    )
 
 
 def _verifier(n: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -156,15 +217,26 @@ def _verifier(n: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch
     return verify
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n: int, similarity: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, n: int, similarity: Fraction) -> DataFrame:
     """The pairs (src, dst) of sets that are similar, judged on their whole texts."""
+    pairs = saved(pairs, "ngram-candidates")
+    wanted = pairs.select(F.col("src").alias("set")).union(pairs.select("dst")).distinct()
+    texts = docs.select(F.col("doc_id").alias("set"), F.col("text").cast("binary").alias("text"))
+    # Most documents are in no pair. A table of at most ID_CELLS numbers keeps nearly all of
+    # their texts from being shuffled.
+    cell = F.pmod(F.xxhash64("set"), F.lit(ID_CELLS)).alias("cell")
+    texts = saved(
+        texts.withColumn("cell", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
+        .drop("cell").join(wanted, "set", "left_semi").dropDuplicates(["set"]),
+        "ngram-texts",
+    )
     rows = (
         pairs.join(texts.select(F.col("set").alias("src"), "text"), "src")
         .join(texts.select(F.col("set").alias("dst"), F.col("text").alias("other")), "dst")
         .select("src", "dst", "text", "other")
     )
     kind = pairs.schema["src"].dataType.simpleString()
-    return rows.mapInArrow(_verifier(n, similarity), f"src {kind}, dst {kind}")
+    return saved(rows.mapInArrow(_verifier(n, similarity), f"src {kind}, dst {kind}"), "ngram-links")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -181,51 +253,21 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> D
     # One row for each distinct set, named by the smallest document that has it.
     distinct = saved(
         sets.where("n_ngrams > 0").groupBy("signature")
-        .agg(F.min("doc_id").alias("set"), F.first("n_ngrams").alias("n_ngrams"),
-             F.first("prefix").alias("prefix")),
+        .agg(F.min("doc_id").alias("set"),
+             *[F.first(c).alias(c) for c in ("n_ngrams", "prefix", "picks")]),
         "ngram-distinct",
     )
-    key = F.xxhash64("n_ngrams", "prefix")
-    groups = distinct.groupBy(key.alias("key")).agg(
-        F.min("set").alias("group"), F.first("n_ngrams").alias("n_ngrams"),
-        F.first("prefix").alias("prefix"), F.count("*").alias("members"),
-    )
-    pairs = _group_pairs(groups, similarity)
-    members = distinct.select("set", F.min("set").over(Window.partitionBy(key)).alias("group"))
-    crossing = (
-        pairs.join(members.select(F.col("group").alias("left"), F.col("set").alias("src")), "left")
-        .join(members.select(F.col("group").alias("right"), F.col("set").alias("dst")), "right")
-        .select("src", "dst")
-    )
-    within = (
-        members.alias("a").join(members.alias("b"), "group")
-        .where(F.col("a.set") < F.col("b.set"))
-        .select(F.col("a.set").alias("src"), F.col("b.set").alias("dst"))
-    )
-    candidates = saved(crossing.unionByName(within), "ngram-candidates")
-    # Texts are only needed of sets that have a candidate.
-    wanted = candidates.select(F.col("src").alias("set")).union(candidates.select("dst")).distinct()
-    texts = saved(
-        docs.select(F.col("doc_id").alias("set"), F.col("text").cast("binary").alias("text"))
-        .join(wanted, "set").dropDuplicates(["set"]),
-        "ngram-texts",
-    )
-    # Linking each set with its smallest candidate first settles most of a large cluster,
-    # so only candidates that still lie in different components are left to verify.
-    nearest = candidates.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst")
-    links = saved(_verified(nearest, texts, n, similarity), "ngram-links")
-    linked = components(links)
-    rest = (
-        candidates.join(linked.select(F.col("node").alias("src"), F.col("component").alias("s")), "src", "left")
-        .join(linked.select(F.col("node").alias("dst"), F.col("component").alias("d")), "dst", "left")
-        .where(F.coalesce("s", "src") != F.coalesce("d", "dst"))
-        .select("src", "dst")
-        .join(nearest, ["src", "dst"], "left_anti")
+    links = _verified(_leader_pairs(distinct, similarity), docs, n, similarity)
+    grouped = components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    members = saved(
+        distinct.join(grouped, "set", "left")
+        .select("set", F.coalesce("group", "set").alias("group"), "n_ngrams", "prefix"),
+        "ngram-members",
     )
-    links = links.unionByName(saved(_verified(rest, texts, n, similarity), "ngram-links"))
+    links = links.unionByName(_verified(_member_pairs(members, similarity), docs, n, similarity))
     found = distinct.select("signature", "set").join(
         components(links).withColumnRenamed("node", "set"), "set", "left"
     ).select("signature", F.coalesce("component", "set").alias("component"))
-    return sets.join(found, "signature", "left").select(
+    return sets.select("doc_id", "n_ngrams", "signature").join(found, "signature", "left").select(
         "doc_id", "n_ngrams", F.coalesce("component", "doc_id").alias("component_id")
     )
