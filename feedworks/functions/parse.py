@@ -16,9 +16,9 @@ DECIMAL_PATTERN = r"[+-]?(\d+\.?\d*|\.\d+)"
 # The same, with an optional exponent: "1e2", "-3.5E-1".
 FLOAT_PATTERN = DECIMAL_PATTERN + r"([eE][+-]?\d+)?"
 # Day-first calendar date with two-digit day and month and a four-digit year.
-DATE_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+DATE_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 # Clock time HH:mm, hours 00 to 23 and minutes 00 to 59.
-TIME_TEXT_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d$"
+TIME_TEXT_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d\z"
 
 
 def _col(c: Column | str) -> Column:

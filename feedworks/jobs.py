@@ -28,7 +28,7 @@ from feedworks.plans.cleaning import (
 from feedworks.plans.forecast import passenger_forecast, passenger_forecast_backtest
 from feedworks.plans.rate_model import rental_rate_model
 from feedworks.sinks import warehouse as wh
-from feedworks.sources.feeds import FeedSet, header_report
+from feedworks.sources.feeds import FeedSet, header_report, sample_feed
 
 FLIGHT_FEEDS = ("flights_2021", "flights_2022")
 
@@ -157,8 +157,11 @@ def sort_flights_newest_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_flights_by_airport(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeatable one-percent Bernoulli sample of clean movements."""
-    return fq.sample_flights(_clean(spark, folder))
+    """Repeatable one-percent random sample of clean movements."""
+    first, second = (
+        sample_feed(spark, path, 0.01, seed=20210101) for path in _sources(folder, FLIGHT_FEEDS).values()
+    )
+    return clean_both_periods(first, second)
 
 
 def approx_distinct_aircraft(spark: SparkSession, folder: str) -> DataFrame:
@@ -465,3 +468,52 @@ def rentals_from_csv(spark: SparkSession, rentals_path: str, states_path: str,
     rentals = loads.resolve_feeds(spark, {"rental_listings": rentals_path}, fmt="csv", sep=rentals_sep)
     states = loads.resolve_feeds(spark, {"us_states": states_path}, fmt="csv", sep=states_sep)
     return rental_analytics(rentals["rental_listings"], states["us_states"])
+
+
+#: The publishers' files double a quote inside quotes; a backslash is an ordinary character.
+PUBLISHED_CSV = {"escape": '"'}
+
+
+def load_published_flights(spark: SparkSession, paths: dict[str, str], sep: str = ";") -> DataFrame:
+    """Load the flight and aerodrome files as published into both flights warehouse tables.
+
+    `paths` has flights_2021, flights_2022 and airports. Returns the flights table.
+    """
+    feeds = loads.resolve_feeds(spark, paths, fmt="csv", sep=sep, **PUBLISHED_CSV)
+    loads.load_flight_tables(feeds)
+    return spark.table(wh.FLIGHTS_TABLE)
+
+
+def load_published_rentals(spark: SparkSession, rentals_path: str, states_path: str) -> DataFrame:
+    """Load the published listings (',') and state lookup (';') into the rental analytics table."""
+    rentals = loads.resolve_feeds(spark, {"rental_listings": rentals_path}, fmt="csv", **PUBLISHED_CSV)
+    states = loads.resolve_feeds(spark, {"us_states": states_path}, fmt="csv", sep=";", **PUBLISHED_CSV)
+    return loads.load_rental_analytics(rentals["rental_listings"], states["us_states"])
+
+
+def empty_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three warehouse tables, then empty them but keep their definitions."""
+    load_flights_table(spark, folder)
+    load_airports_table(spark, folder)
+    load_rental_analytics_table(spark, folder)
+    return loads.empty_tables(spark, [wh.FLIGHTS_TABLE, wh.AIRPORTS_TABLE, wh.RENTAL_ANALYTICS_TABLE])
+
+
+def query_clean_flights(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """Run a SQL statement over the clean feeds, named temp_flights and temp_aeropuertos."""
+    _clean(spark, folder).createOrReplaceTempView("temp_flights")
+    clean_airports(FeedSet(spark, folder).airports).createOrReplaceTempView("temp_aeropuertos")
+    return spark.sql(statement)
+
+
+FLIGHT_CLASS_BY_AERODROME_SQL = """SELECT f.clase_de_vuelo, p.aeropuerto IS NOT NULL AS public_aerodrome,
+  CAST(count(*) AS BIGINT) AS movements, CAST(sum(f.pasajeros) AS BIGINT) AS passengers
+FROM temp_flights f
+LEFT JOIN (SELECT DISTINCT aeropuerto FROM temp_aeropuertos WHERE condicion = 'PUBLICO') p
+  ON f.aeropuerto = p.aeropuerto
+GROUP BY 1, 2"""
+
+
+def flight_class_by_aerodrome(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic by flight class at public and at other aerodromes, asked in SQL."""
+    return query_clean_flights(spark, folder, FLIGHT_CLASS_BY_AERODROME_SQL)

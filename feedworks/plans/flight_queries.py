@@ -306,14 +306,17 @@ FROM (SELECT CAST(substr("horaUTC", 1, 2) AS INTEGER) AS hour,
 
 def traffic_cube_airline_month(clean: DataFrame) -> DataFrame:
     """Movements and passengers for every operator and month, with subtotals and total."""
-    with_month = clean.withColumn("month", flight_month(F.col("fecha")))
+    # Group first: the cube then copies one row per operator and month, not every flight.
+    monthly = clean.groupBy("aerolinea_nombre", flight_month(F.col("fecha")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pasajeros").alias("carried")
+    )
     return (
-        with_month.cube("aerolinea_nombre", "month")
+        monthly.cube("aerolinea_nombre", "month")
         .agg(
             (F.grouping("aerolinea_nombre") == 1).alias("all_airlines"),
             (F.grouping("month") == 1).alias("all_months"),
-            F.count(F.lit(1)).alias("movements"),
-            F.sum("pasajeros").cast("bigint").alias("passengers"),
+            F.sum("n").alias("movements"),
+            F.sum("carried").cast("bigint").alias("passengers"),
         )
         .select("aerolinea_nombre", "month", "all_airlines", "all_months", "movements", "passengers")
     )
@@ -559,11 +562,6 @@ def sort_flights_newest_first(clean: DataFrame) -> DataFrame:
     return newest_first(clean, "fecha")
 
 
-def sample_flights(clean: DataFrame, fraction: float = 0.01, seed: int = 20210101) -> DataFrame:
-    """Repeatable Bernoulli sample: each row kept independently with `fraction`."""
-    return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
 def approx_distinct_aircraft(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct aircraft models per airport."""
     return clean.groupBy("aeropuerto").agg(

@@ -38,26 +38,60 @@ def passenger_forecast(
         return spark.createDataFrame(
             [], "aeropuerto string, fecha date, weekday int, forecast_passengers double"
         )
-    start = cutoff - dt.timedelta(days=7 * history_weeks - 1)
-    history = clean.where(
-        F.col("fecha").between(F.lit(start), F.lit(cutoff))
-    )
-    per_weekday = history.groupBy(
-        "aeropuerto", F.dayofweek("fecha").alias("weekday")
-    ).agg((F.sum("pasajeros") / F.lit(float(history_weeks))).alias("forecast_passengers"))
-    # Every airport active in the history gets every future day; a generator
-    # expands the dates per airport, and weekdays without history forecast 0.
+    by_weekday = _weekdays_help(clean, cutoff, horizon_days, history_weeks)
+    means = _daily_means(clean, cutoff, history_weeks, by_weekday)
+    # Every airport ever seen gets every future day; without recent passengers it forecasts 0.
     first_day = F.date_add(F.lit(cutoff), 1)
     final_day = F.date_add(F.lit(cutoff), horizon_days)
-    future = per_weekday.select("aeropuerto").distinct().select(
+    future = clean.select("aeropuerto").distinct().select(
         "aeropuerto", F.explode(F.sequence(first_day, final_day)).alias("fecha")
     ).withColumn("weekday", F.dayofweek("fecha"))
-    return future.join(per_weekday, ["aeropuerto", "weekday"], "left").select(
+    return future.join(means, ["aeropuerto", "weekday"], "left").select(
         "aeropuerto",
         "fecha",
         "weekday",
-        F.coalesce("forecast_passengers", F.lit(0.0)).alias("forecast_passengers"),
+        F.coalesce("mean", F.lit(0.0)).alias("forecast_passengers"),
+    )
+
+
+def _daily_means(
+    clean: DataFrame, cutoff: dt.date, history_weeks: int, by_weekday: bool
+) -> DataFrame:
+    """(aeropuerto, weekday, mean): passengers a day in the weeks up to `cutoff`.
+
+    With `by_weekday` each weekday has its own mean, otherwise all share one.
+    """
+    start = cutoff - dt.timedelta(days=7 * history_weeks - 1)
+    history = clean.where(F.col("fecha").between(F.lit(start), F.lit(cutoff)))
+    if by_weekday:
+        return history.groupBy("aeropuerto", F.dayofweek("fecha").alias("weekday")).agg(
+            (F.sum("pasajeros") / F.lit(float(history_weeks))).alias("mean")
+        )
+    flat = history.groupBy("aeropuerto").agg((F.sum("pasajeros") / F.lit(7.0 * history_weeks)).alias("mean"))
+    return flat.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+
+
+def _weekdays_help(clean: DataFrame, cutoff: dt.date, days: int, history_weeks: int) -> bool:
+    """Whether weekday means beat flat ones on the last `days` days up to `cutoff`."""
+    earlier = cutoff - dt.timedelta(days=days)
+    actual = (
+        clean.where((F.col("fecha") > F.lit(earlier)) & (F.col("fecha") <= F.lit(cutoff)))
+        .groupBy("aeropuerto", "fecha").agg(F.sum("pasajeros").alias("actual"))
+    )
+    calendar = F.sequence(F.date_add(F.lit(earlier), 1), F.lit(cutoff))
+    both = (
+        _daily_means(clean, earlier, history_weeks, False).withColumnRenamed("mean", "flat")
+        .join(_daily_means(clean, earlier, history_weeks, True), ["aeropuerto", "weekday"], "left")
+        .join(clean.sparkSession.range(1).select(F.explode(calendar).alias("fecha")),
+              F.col("weekday") == F.dayofweek("fecha"))
+        .join(actual, ["aeropuerto", "fecha"], "left")
     )
+    passengers = F.coalesce("actual", F.lit(0))
+    errors = both.agg(
+        F.sum(F.abs(passengers - F.coalesce("mean", F.lit(0.0)))).alias("weekday"),
+        F.sum(F.abs(passengers - F.col("flat"))).alias("flat"),
+    ).first()
+    return errors["flat"] is not None and errors["weekday"] < errors["flat"]
 
 
 def passenger_forecast_backtest(
@@ -99,7 +133,7 @@ def passenger_forecast_backtest(
     return scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("actual") - F.col("forecast_passengers"))).alias("mae"),
-        F.avg(F.abs(F.col("actual") - F.col("flat"))).alias("flat_mae"),
+        F.avg(F.abs(F.col("actual") - F.coalesce("flat", F.lit(0.0)))).alias("flat_mae"),
     ).select(
         F.lit(cutoff).alias("as_of"),
         F.lit(horizon_days).cast("int").alias("horizon_days"),

@@ -2,7 +2,7 @@
 
 Every load resolves and header-checks all of its inputs before it writes
 anything, then writes through `feedworks.sinks.warehouse`, which checks the
-output schema and stages rows so a failure keeps the old table contents. All
+output schema and leaves the old rows in place until all new ones are written. All
 loads are idempotent: rerunning one on the same deliveries gives the same
 tables, so a stopped run is completed by simply starting it again.
 """
@@ -38,12 +38,12 @@ def landing_table(feed: str) -> str:
 
 
 def resolve_feeds(spark: SparkSession, sources: Mapping[str, str], fmt: str = "parquet",
-                  sep: str = ",") -> dict[str, DataFrame]:
+                  sep: str = ",", **options: str) -> dict[str, DataFrame]:
     """Read every delivery's schema (and check its headers) before any write.
 
     A missing or unreadable delivery raises here, so nothing downstream runs.
     """
-    feeds = {feed: read_feed(spark, path, fmt=fmt, sep=sep) for feed, path in sources.items()}
+    feeds = {feed: read_feed(spark, path, fmt=fmt, sep=sep, **options) for feed, path in sources.items()}
     for feed, df in feeds.items():
         if feed in REQUIRED_HEADERS:
             require_headers(df, REQUIRED_HEADERS[feed], feed)
@@ -53,14 +53,13 @@ def resolve_feeds(spark: SparkSession, sources: Mapping[str, str], fmt: str = "p
 def land_snapshots(feeds: Mapping[str, DataFrame]) -> dict[str, str]:
     """Write each resolved delivery as the raw all-text snapshot of its feed.
 
-    Every row and column is kept as delivered. A new delivery replaces the
-    previous snapshot only after it has been fully written to staging.
+    Every row and column is kept as delivered. All deliveries are written before the
+    first snapshot is replaced, so an unreadable one leaves all old snapshots.
     """
-    tables = {}
+    tables = {feed: landing_table(feed) for feed in feeds}
+    folders = {feed: wh.write_rows(df, tables[feed]) for feed, df in feeds.items()}
     for feed, df in feeds.items():
-        table = landing_table(feed)
-        wh.replace_table(df, table)
-        tables[feed] = table
+        wh.point_at(df, tables[feed], folders[feed])
     return tables
 
 
@@ -101,6 +100,28 @@ def load_rental_analytics(raw_rentals: DataFrame, raw_states: DataFrame,
     return wh.refresh_table(rental_analytics(raw_rentals, raw_states), table)
 
 
+def load_flight_tables(feeds: Mapping[str, DataFrame]) -> None:
+    """Reload both flight tables from resolved feeds, or neither if any row can't be written."""
+    rows = {
+        wh.AIRPORTS_TABLE: clean_airports(feeds["airports"]),
+        wh.FLIGHTS_TABLE: clean_flights(feeds["flights_2021"]).unionByName(clean_flights(feeds["flights_2022"])),
+    }
+    folders = {table: wh.write_rows(df, table) for table, df in rows.items()}
+    for table, df in rows.items():
+        wh.point_at(df, table, folders[table])
+
+
+def empty_tables(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """Remove all rows of the tables: (table_name, rows_before, rows_after, columns)."""
+    before = {t: spark.table(t).count() for t in tables}
+    for table in tables:
+        wh.truncate(spark, table)
+    rows = [(t, before[t], spark.table(t).count(), len(spark.table(t).columns)) for t in tables]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, columns int"
+    )
+
+
 def table_row_counts(spark: SparkSession, tables: list[str]) -> DataFrame:
     """(table_name, rows) for each table."""
     parts = [
@@ -119,14 +140,13 @@ def refresh_flights(spark: SparkSession, sources: Mapping[str, str]) -> DataFram
     """Weekly flights refresh: land the two periods and the directory, then reload.
 
     `sources` maps 'flights_2021', 'flights_2022' and 'airports' to delivery
-    paths. All three are resolved before anything is written; the airports
-    table is reloaded before the flights table, both from the landed snapshots.
+    paths. All three are resolved before anything is written; both tables are
+    reloaded from the landed snapshots.
     Rerunning after a stop completes the refresh with the same result.
     """
     feeds = resolve_feeds(spark, sources)
     tables = land_snapshots(feeds)
-    load_airports(spark.table(tables["airports"]))
-    load_flights(spark.table(tables["flights_2021"]), spark.table(tables["flights_2022"]))
+    load_flight_tables({feed: spark.table(table) for feed, table in tables.items()})
     return table_row_counts(spark, [wh.AIRPORTS_TABLE, wh.FLIGHTS_TABLE])
 
 
@@ -180,8 +200,7 @@ def export_by_month(clean: DataFrame, table: str) -> DataFrame:
 
     Undated rows land in the partition with NULL year and month. Rows are
     range-partitioned by month first, so the number of files stays near the
-    number of tasks. A rerun
-    replaces the folder's contents. Returns (year, month, rows) per partition,
+    number of tasks. A rerun replaces all that was exported. Returns (year, month, rows) per partition,
     read back from what was written.
     """
     dated = clean.withColumn("year", F.year("fecha")).withColumn("month", F.month("fecha"))
@@ -190,12 +209,7 @@ def export_by_month(clean: DataFrame, table: str) -> DataFrame:
     # splits a month holding many rows across several tasks.
     spread = F.xxhash64(*[F.col(c) for c in clean.columns])
     dated = dated.repartitionByRange("year", "month", spread)
-    spark = clean.sparkSession
-    if wh.table_exists(spark, table):
-        wh.refresh_table(dated, table)
-    else:
-        wh.create_table(dated, table, partition_by=["year", "month"])
-    written = spark.table(table)
+    written = wh.replace_table(dated, table, partition_by=["year", "month"])
     return written.groupBy(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
     ).agg(F.count(F.lit(1)).alias("rows"))

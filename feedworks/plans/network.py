@@ -56,4 +56,4 @@ def hop_distance_from_hub(clean: DataFrame) -> DataFrame:
     """Fewest route hops from the busiest airport to every reachable airport."""
     hub = busiest_airport(clean)
     hops = bfs_hops(undirected_route_edges(clean), hub)
-    return hops.select(F.col("node").alias("code"), F.col("hops").cast("int"))
+    return hops.where("node is not null").select(F.col("node").alias("code"), F.col("hops").cast("int"))

@@ -92,7 +92,7 @@ def rental_checks() -> dict[str, Column]:
         "bad_rating": rating.isNotNull() & ~_true(is_float_text(rating)),
         "texas": _true(state == F.lit(EXCLUDED_STATE)),
         "missing_state": state.isNull(),
-        "odd_state": state.isNotNull() & ~state.rlike(r"^[A-Z]{2}$"),
+        "odd_state": state.isNotNull() & ~state.rlike(r"^[A-Z]{2}\z"),
         "bad_year": F.col("vehicle_year").isNotNull()
         & ~_true(year_value.between(1900, 2100)),
         "bad_rate": ~_true(is_decimal(F.col("rate_daily"))),

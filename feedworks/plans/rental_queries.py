@@ -207,8 +207,8 @@ def rental_location_grid(rentals_extras: DataFrame) -> DataFrame:
     lon = to_double(F.col("longitude"))
     return (
         rentals_extras.select(
-            F.floor(lat).cast("int").alias("lat_cell"),
-            F.floor(lon).cast("int").alias("lon_cell"),
+            F.floor(lat).try_cast("int").alias("lat_cell"),
+            F.floor(lon).try_cast("int").alias("lon_cell"),
             "rate_daily",
         )
         .where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull())

@@ -1,20 +1,20 @@
 """Warehouse tables: create, truncate, append, full refresh and partition merge.
 
-Tables are managed Parquet tables in the session catalog, so they live under
-the cluster's shared warehouse location. Every write checks the output's
-column names, order and types against the table before touching it.
-
-A full refresh never empties the target on a bad input: the new rows are
-computed and written to a uniquely named staging table first, and only a plain
-copy from staging overwrites the target. A partition merge writes the new
-partition to its own folder and then repoints the partition in one catalog
-operation, so readers see either the old or the new rows, never both or
-neither.
+Tables are Parquet tables in the session catalog with a folder of their own for every
+full write, below the database's location. A write goes to a fresh folder first; one
+catalog operation then points the table at it. So readers see either the old or the new
+rows, and a failure at any point before that leaves the old rows in place. A partition
+merge does the same for a single partition. Every write checks the output's column names,
+order and types against the table before touching it.
+
+Folders that a table no longer points at are kept; removing them is left to the
+warehouse's retention policy.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,45 +59,66 @@ def check_schema(df: DataFrame, table: str) -> None:
         raise SchemaMismatch(f"rows for {table} have columns {have}, the table has {want}")
 
 
-def create_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> bool:
-    """First load: create the database and a Parquet table filled with `df`.
+def _fresh_folder(spark: SparkSession, table: str) -> str:
+    """A new, unused folder for one full write of `table`."""
+    db, name = _split(table)
+    root = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
-    An existing table is left untouched. Returns True when the table was made.
-    When the catalog does not know the table but its folder already exists (a
-    session catalog that did not outlive the warehouse folder), that folder is
-    adopted as the table's location and filled with `df`, as a persistent
-    catalog would have it.
-    """
+
+def write_rows(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
+    """Write the next rows of `table` to a fresh folder; the table itself stays as it is."""
+    ensure_database(df.sparkSession, table)
+    folder = _fresh_folder(df.sparkSession, table)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+    return folder
+
+
+def _define(df: DataFrame, table: str, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add a table with the columns of `df` to the catalog, at `folder`."""
     spark = df.sparkSession
-    ensure_database(spark, table)
-    if table_exists(spark, table):
-        return False
-    writer = df.write.format("parquet").mode("errorifexists")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{folder}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.saveAsTable(table)
-    except Exception as err:
-        condition = getattr(err, "getCondition", lambda: None)()
-        if condition != "LOCATION_ALREADY_EXISTS":
-            raise
-        location = err.getMessageParameters()["location"].strip("'")
-        _adopt_location(df, table, location, partition_by)
-    return True
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
-def _adopt_location(df: DataFrame, table: str, location: str,
-                    partition_by: list[str] | None) -> None:
+def point_at(df: DataFrame, table: str, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make `table` show the rows in `folder`, written from `df`. Returns the table.
+
+    A table whose columns stay the same is repointed in one catalog operation; a new or
+    partitioned table, or one with new columns, is defined anew.
+    """
     spark = df.sparkSession
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{location}'")
-    df.write.insertInto(table, overwrite=True)
+    exists = table_exists(spark, table)
+    if exists and not partition_by and schema_signature(spark.table(table)) == schema_signature(df):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        if exists:
+            spark.sql(f"DROP TABLE {table}")
+        _define(df, table, folder, partition_by)
+    return spark.table(table)
+
+
+def create_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> bool:
+    """First load: create the database and a Parquet table filled with `df`.
+
+    An existing table is left untouched, and so are files that an earlier catalog left
+    under its name. Returns True when the table was made.
+    """
+    ensure_database(df.sparkSession, table)
+    if table_exists(df.sparkSession, table):
+        return False
+    _define(df, table, write_rows(df, table, partition_by), partition_by)
+    return True
 
 
 def truncate(spark: SparkSession, table: str) -> None:
-    """Remove every row and keep the schema; a missing table raises."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+    """Remove every row and keep the columns; a missing table raises."""
+    empty = spark.table(table).limit(0)
+    point_at(empty, table, write_rows(empty, table))
 
 
 def append_rows(df: DataFrame, table: str) -> None:
@@ -106,57 +127,20 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=False)
 
 
-def _staging_name(table: str) -> str:
-    db, name = _split(table)
-    staged = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    return f"{db}.{staged}" if db else staged
-
-
-def refresh_table(df: DataFrame, table: str, create: bool = True) -> DataFrame:
+def refresh_table(df: DataFrame, table: str) -> DataFrame:
     """Replace all rows of `table` with `df`, so a rerun leaves the same table.
 
-    The schema is checked before anything is written. The rows are first
-    materialised in a staging table: a failing input fails there and the
-    target keeps its old rows. The target is then overwritten by a plain copy
-    of the staging table, and the staging table is dropped. If that copy
-    itself fails, the staging table is kept for recovery and the error raised.
-    A missing table is created directly from `df`. Returns the table.
+    The columns are checked before anything is written, and the table changes only
+    after all rows are. A missing table is created. Returns the table.
     """
-    spark = df.sparkSession
-    if not table_exists(spark, table):
-        if not create:
-            raise ValueError(f"table {table} does not exist")
-        # No old rows to protect: the first load writes the table directly.
-        create_table(df, table)
-        return spark.table(table)
-    check_schema(df, table)
-    staging = _staging_name(table)
-    df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
-    spark.table(staging).write.insertInto(table, overwrite=True)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    return spark.table(table)
-
+    if table_exists(df.sparkSession, table):
+        check_schema(df, table)
+    return replace_table(df, table)
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace a table whose columns may change between deliveries.
 
-    With an unchanged schema this is `refresh_table`. Otherwise the rows are
-    written to a staging table first, and only after that write succeeded is
-    the old table dropped and re-created from the staging copy.
-    """
-    spark = df.sparkSession
-    if not table_exists(spark, table):
-        return refresh_table(df, table, create=True)
-    try:
-        check_schema(df, table)
-    except SchemaMismatch:
-        staging = _staging_name(table)
-        df.write.format("parquet").mode("errorifexists").saveAsTable(staging)
-        spark.sql(f"DROP TABLE {table}")
-        create_table(spark.table(staging), table)
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        return spark.table(table)
-    return refresh_table(df, table)
+def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table whose columns may change between deliveries."""
+    return point_at(df, table, write_rows(df, table, partition_by), partition_by)
 
 
 def table_location(spark: SparkSession, table: str) -> str:

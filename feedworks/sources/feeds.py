@@ -1,7 +1,7 @@
 """Reading raw feeds and checking their headers.
 
 A feed is a delivery of text columns bound by header name. Deliveries may be
-CSV files (as the upstream publishers ship them) or Parquet snapshots of the
+CSV files, with the publishers' headers or plain ones, or Parquet snapshots of the
 same all-text columns. Either way every column is a nullable STRING and
 nothing is typed on read.
 """
@@ -66,6 +66,37 @@ RENTAL_HEADERS = (
 )
 STATE_HEADERS = ("official_name_state", "iso_3166_3_area_code", "usps_state_abbreviation")
 
+# Headers as the publishers write them, and the plain names used here. Dots are part of a name.
+PUBLISHED_HEADERS: Mapping[str, str] = {
+    "Fecha": "fecha",
+    "Hora UTC": "hora_utc",
+    "Clase de Vuelo (todos los vuelos)": "clase_de_vuelo",
+    "Clasificación Vuelo": "clasificacion_vuelo",
+    "Tipo de Movimiento": "tipo_de_movimiento",
+    "Aeropuerto": "aeropuerto",
+    "Origen / Destino": "origen_destino",
+    "Aerolinea Nombre": "aerolinea_nombre",
+    "Aeronave": "aeronave",
+    "Pasajeros": "pasajeros",
+    "fuelType": "fuel_type",
+    "renterTripsTaken": "renter_trips_taken",
+    "reviewCount": "review_count",
+    "location.city": "location_city",
+    "location.country": "location_country",
+    "location.latitude": "location_latitude",
+    "location.longitude": "location_longitude",
+    "location.state": "location_state",
+    "owner.id": "owner_id",
+    "rate.daily": "rate_daily",
+    "vehicle.make": "vehicle_make",
+    "vehicle.model": "vehicle_model",
+    "vehicle.type": "vehicle_type",
+    "vehicle.year": "vehicle_year",
+    "Official Name State": "official_name_state",
+    "Iso 3166-3 Area Code": "iso_3166_3_area_code",
+    "United States Postal Service state abbreviation": "usps_state_abbreviation",
+}
+
 REQUIRED_HEADERS: Mapping[str, Sequence[str]] = {
     "flights_2021": FLIGHT_HEADERS,
     "flights_2022": FLIGHT_HEADERS,
@@ -90,7 +121,8 @@ def read_feed(
 
     CSV keeps Spark's defaults (header row, no schema inference, empty fields
     as NULL); `sep` and other options pass through. Paths are resolved now, so
-    a missing delivery raises before any later step writes anything.
+    a missing delivery raises before any later step writes anything. Published headers
+    become plain names.
     """
     if fmt == "csv":
         reader = spark.read.option("header", "true").option("sep", sep)
@@ -99,7 +131,19 @@ def read_feed(
         df = reader.csv(path)
     else:
         df = spark.read.options(**options).format(fmt).load(path)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    return df.select(
+        *[F.col(f"`{c}`").cast("string").alias(PUBLISHED_HEADERS.get(c, c)) for c in df.columns]
+    )
+
+
+def sample_feed(spark: SparkSession, path: str, fraction: float, seed: int) -> DataFrame:
+    """Repeatable random sample of a Parquet delivery: each row is kept with `fraction`.
+
+    A row is chosen by its file's name and its place in the file, so the same files give the
+    same sample however Spark splits them.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return spark.read.parquet(path).where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
 class FeedSet:

@@ -85,7 +85,11 @@ def test_rate_quantiles_within_rank_error(spark, odd_dir):
 def test_sample_is_repeatable_sub_bag(spark, medium_dir):
     clean_rows = Counter(tuple(r) for r in _clean(spark, medium_dir).collect())
     first = jobs.sample_flights_by_airport(spark, medium_dir).collect()
+    # Other file splits must not change the sample.
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     second = jobs.sample_flights_by_airport(spark, medium_dir).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
     sampled = Counter(tuple(r) for r in first)
     assert all(clean_rows[row] >= k for row, k in sampled.items())

@@ -122,21 +122,60 @@ def test_create_leaves_existing_tables_untouched(spark):
     assert [(c.position, c.column_name, c.data_type) for c in cols] == [(1, "x", "INT"), (2, "y", "STRING")]
 
 
-def test_table_folder_left_by_an_earlier_session_is_adopted(spark):
-    from feedworks.session import warehouse_root
-
-    t = _name("adopt")
-    db, name = t.split(".")
-    wh.ensure_database(spark, t)
-    # A folder at the table's default location that the catalog does not know,
-    # as a fresh session catalog over an existing warehouse would find it.
-    leftover = f"{warehouse_root(spark)}/{db}.db/{name}"
-    _rows(spark, 3).write.parquet(leftover)
-    assert not spark.catalog.tableExists(t)
-    wh.refresh_table(_rows(spark, 2, 7), t)
+def test_files_left_by_an_earlier_catalog_stay(spark):
+    t = _name("left")
+    wh.create_table(_rows(spark, 3), t)
+    folder = wh.table_location(spark, t)
+    spark.sql(f"DROP TABLE {t}")
+    assert wh.create_table(_rows(spark, 2, 7), t)
     assert sorted(r.x for r in spark.table(t).collect()) == [7, 8]
-    wh.replace_table(_rows(spark, 1).withColumn("z", F.lit(1)), t)
-    assert spark.table(t).columns == ["x", "y", "z"] and spark.table(t).count() == 1
+    assert spark.read.parquet(folder).count() == 3
+
+
+def test_a_failure_after_the_write_keeps_the_old_rows(spark, monkeypatch):
+    t = _name("late")
+    wh.refresh_table(_rows(spark, 4), t)
+
+    def broken(*args):
+        raise RuntimeError("stopped before the table is repointed")
+
+    monkeypatch.setattr(wh, "point_at", broken)
+    with pytest.raises(RuntimeError):
+        wh.refresh_table(_rows(spark, 2, 50), t)
+    assert sorted(r.x for r in spark.table(t).collect()) == [0, 1, 2, 3]
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN sink_tests LIKE '*{t.split('_')[-1]}*'").collect()] \
+        == [t.split(".")[1]]
+
+
+def test_an_unreadable_feed_keeps_all_old_snapshots(spark):
+    good = {"first_feed": _rows(spark, 3), "second_feed": _rows(spark, 3)}
+    tables = loads.land_snapshots(good)
+    broken = _rows(spark, 2).withColumn("y", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception):
+        loads.land_snapshots({"first_feed": _rows(spark, 9), "second_feed": broken})
+    assert [spark.table(t).count() for t in tables.values()] == [3, 3]
+
+
+def test_a_failed_flight_load_keeps_both_tables(spark, odd_dir):
+    feeds = loads.resolve_feeds(
+        spark, {f: f"{odd_dir}/{f}.parquet" for f in ("flights_2021", "flights_2022", "airports")}
+    )
+    loads.load_flight_tables(feeds)
+    before = [spark.table(t).count() for t in (wh.FLIGHTS_TABLE, wh.AIRPORTS_TABLE)]
+    broken = feeds["flights_2022"].withColumn("pasajeros", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception):
+        loads.load_flight_tables(feeds | {"flights_2022": broken, "airports": feeds["airports"].limit(1)})
+    assert [spark.table(t).count() for t in (wh.FLIGHTS_TABLE, wh.AIRPORTS_TABLE)] == before
+
+
+def test_emptied_tables_keep_their_columns_and_take_rows(spark):
+    t = _name("emptied")
+    wh.create_table(_rows(spark, 3), t)
+    assert [tuple(r) for r in loads.empty_tables(spark, [t]).collect()] == [(t, 3, 0, 2)]
+    wh.append_rows(_rows(spark, 2), t)
+    assert spark.table(t).count() == 2
+    with pytest.raises(Exception):
+        loads.empty_tables(spark, ["sink_tests.no_such_table"])
 
 
 def test_landing_replaces_snapshot_and_keeps_it_on_missing_delivery(spark, odd_dir, small_dir, tmp_path):
