@@ -7,9 +7,9 @@ weight. Serving documents by finish time and stopping when the budget is spent
 gives each source words in proportion to its weight; a source that runs out
 leaves its share to the others.
 
-Both running totals (within a source and over the whole queue) are taken in two
-steps: blocks of neighbouring rows are summed first, then rows are added up inside
-their block. A source that holds most of the rows is therefore spread over many tasks.
+The running total of a source is taken in two steps: blocks of neighbouring rows are
+summed first, then rows are added up inside their block. A source that holds most of the
+rows is therefore spread over many tasks.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def fair_queue(
 
     Reads doc_id, text and source. Returns doc_id, size (words), source, source_size,
     target (words wanted from the source), epoch (1 for the first copy), finish (virtual
-    finish time; order by finish, doc_id, epoch to read the mix in order) and served.
+    finish time) and served, sorted by finish, doc_id and epoch: the order of the mix.
     Copies beyond the budget are kept with served = false, so every document has a row.
     Rows without words are never served. Repeated rows count as documents of their own.
     An empty table gives an empty mix. The order depends only on doc_id and `seed`.
@@ -139,48 +139,12 @@ def fair_queue(
             F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch"),
             (F.col("before") + F.col("inside")).alias("served_words"),
         )
-        .withColumn(
-            "finish",
-            ((F.col("epoch") - 1) * F.col("source_size") + F.col("served_words")) / F.col("weight"),
-        )
-        .drop("served_words", "weight")
+        .withColumn("until", (F.col("epoch") - 1) * F.col("source_size") + F.col("served_words"))
+        .withColumn("finish", F.col("until") / F.col("weight"))
+        # The budget is spent when every source is at its target. A document that crosses it
+        # is served if most of it lies before.
+        .withColumn("served", (F.col("size") > 0) & (F.col("until") - F.col("size") / 2 <= F.col("target")))
+        .drop("served_words", "weight", "until")
     )
-    return _serve(saved(queued, "mix-queue"), share)
-
-
-def _serve(queue: DataFrame, share: float) -> DataFrame:
-    """Mark the copies that are served before the budget is spent, in order of finish time."""
     order = ("finish", "doc_id", "epoch", "size")
-    totals = queue.agg(
-        F.sum(F.when(F.col("epoch") == 1, F.col("size"))).alias("words"), F.count("*").alias("rows")
-    ).first()
-    budget = (totals["words"] or 0) * share
-    ranges = saved(
-        queue.repartitionByRange(_blocks(totals["rows"]), *order)
-        .sortWithinPartitions(*order)
-        .withColumn("range", F.spark_partition_id()),
-        "mix-order",
-    )
-    # The budget runs out inside one range; only there are single rows added up.
-    crossing = (
-        ranges.groupBy("range").agg(F.sum("size").alias("range_size"))
-        .withColumn("until", F.sum("range_size").over(Window.orderBy("range")))
-        .where(F.col("until") > budget).orderBy("range").first()
-    )
-    if crossing is None:
-        served = F.lit(True)
-    else:
-        spent = crossing["until"] - crossing["range_size"]
-        last = (
-            ranges.where(F.col("range") == crossing["range"])
-            .withColumn("until", F.sum("size").over(
-                Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
-            .where(F.col("until") + spent <= budget)
-            .agg(F.max(F.struct(*order)).alias("last"))
-            .first()["last"]
-        )
-        served = F.col("range") < crossing["range"]
-        if last is not None:
-            place = F.struct(*order)
-            served = served | (place <= F.struct(*[F.lit(last[c]).cast(ranges.schema[c].dataType) for c in order]))
-    return ranges.withColumn("served", served & (F.col("size") > 0)).drop("range")
+    return saved(queued.repartitionByRange(blocks, *order).sortWithinPartitions(*order), "mix-order")
