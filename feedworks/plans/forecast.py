@@ -1,8 +1,8 @@
 """Daily passenger forecast per airport for the weeks after the data ends.
 
-A seasonal weekday average: the forecast for an airport on a future day is
-the mean of its passengers on the same weekday over the last `history_weeks`
-weeks before the cut-off, where a weekday without movements counts as zero.
+The forecast for an airport on a future day is the mean of its daily passengers over
+the last `history_weeks` weeks before the cut-off, where a day without movements counts
+as zero. Each weekday has its own mean if that did better on an earlier period.
 Passengers are summed per airport and day first, so the model is fitted on at
 most one row per airport and day; the forecast rows come from an equi-join of
 those per-weekday means with the small table of future dates.

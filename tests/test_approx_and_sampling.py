@@ -144,9 +144,9 @@ def test_forecast_back_test_beats_flat_mean(spark, medium_dir):
         for r in history.groupBy("aeropuerto").agg(F.sum("pasajeros").alias("p")).collect()
     }
     err_model = sum(abs(actual.get((r.aeropuerto, r.fecha), 0) - r.forecast_passengers) for r in forecast)
-    err_flat = sum(abs(actual.get((r.aeropuerto, r.fecha), 0) - flat[r.aeropuerto]) for r in forecast)
-    assert len(forecast) > 0
-    assert err_model <= err_flat * 1.05
+    err_flat = sum(abs(actual.get((r.aeropuerto, r.fecha), 0) - flat.get(r.aeropuerto, 0)) for r in forecast)
+    assert {r.aeropuerto for r in forecast} == {r[0] for r in clean.select("aeropuerto").distinct().collect()}
+    assert err_model <= err_flat + 1e-6
 
 
 def test_forecast_backtest_matches_brute_force(spark, small_dir):
