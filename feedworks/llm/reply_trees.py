@@ -57,11 +57,14 @@ def _ancestor_tables(messages: DataFrame) -> list[DataFrame]:
             "tree_id", F.col("id").alias("up"), F.col("up").alias("next"),
             F.col("total").alias("more"), F.col("passed").alias("also"),
         )
+        # Messages that have reached their root stay as they are.
         step = saved(
-            step.join(further, ["tree_id", "up"], "left").select(
-                "tree_id", "id", F.col("next").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("passed") + F.coalesce("also", F.lit(0))).alias("passed"),
+            step.where("up is null").unionByName(
+                step.where("up is not null").join(further, ["tree_id", "up"]).select(
+                    "tree_id", "id", F.col("next").alias("up"),
+                    (F.col("total") + F.col("more")).alias("total"),
+                    (F.col("passed") + F.col("also")).alias("passed"),
+                )
             ),
             "reply-steps",
         )
