@@ -11,10 +11,11 @@ from feedworks.llm.common import saved
 def components(links: DataFrame) -> DataFrame:
     """Components of undirected links (src, dst): (node, component = smallest node in it).
 
-    In every round each node joins the neighbour, or itself, that comes first in a
-    random order; the links between the joined nodes are the next round's input. The
-    order is drawn anew each round, so chains of any length shrink geometrically. Links
-    of a node to itself only name it. No links give an empty table.
+    In every round each node joins the neighbour, or itself, that comes first in some
+    order; the links between the joined nodes are the next round's input. Odd rounds take
+    the smallest node, which settles copies linked to a first one at once; even rounds draw
+    a random order, so chains of any length shrink geometrically. Links of a node to itself
+    only name it. No links give an empty table.
     """
     links = links.select("src", "dst")
     nodes = saved(
@@ -27,7 +28,8 @@ def components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         seed += 1
         both = links.union(links.select("dst", "src"))
-        rank = lambda c: F.struct(F.xxhash64(c, F.lit(seed)).alias("rank"), F.col(c).alias("node"))
+        draw = lambda c: F.lit(0) if seed % 2 else F.xxhash64(c, F.lit(seed))
+        rank = lambda c: F.struct(draw(c).alias("rank"), F.col(c).alias("node"))
         joins = saved(
             both.groupBy(F.col("src").alias("now"))
             .agg(F.least(F.min(rank("dst")), F.min(rank("src")))["node"].alias("next")),
