@@ -159,19 +159,26 @@ def test_forecast_backtest_matches_brute_force(spark, small_dir):
         daily[(r.aeropuerto, r.fecha)] += r.pasajeros
     last = max(d for _, d in daily)
     cutoff = last - dt.timedelta(days=28)
-    start = cutoff - dt.timedelta(days=55)
-    history = {k: v for k, v in daily.items() if start <= k[1] <= cutoff}
-    airports = sorted({a for a, _ in history})
-    errs, flat_errs = [], []
-    for a in airports:
-        flat = sum(v for (x, _), v in history.items() if x == a) / 56.0
-        for i in range(1, 29):
-            d = cutoff + dt.timedelta(days=i)
-            same_weekday = [v for (x, h), v in history.items() if x == a and h.weekday() == d.weekday()]
-            pred = sum(same_weekday) / 8.0
-            actual = daily.get((a, d), 0)
-            errs.append(abs(actual - pred))
-            flat_errs.append(abs(actual - flat))
+
+    def errors(until, airports):
+        """Absolute errors of weekday and flat means on the 28 days after `until`."""
+        days = [until - dt.timedelta(days=i) for i in range(56)]
+        by_weekday, flat = [], []
+        for a in airports:
+            for i in range(1, 29):
+                d = until + dt.timedelta(days=i)
+                actual = daily.get((a, d), 0)
+                same = sum(daily.get((a, h), 0) for h in days if h.weekday() == d.weekday())
+                by_weekday.append(abs(actual - same / 8.0))
+                flat.append(abs(actual - sum(daily.get((a, h), 0) for h in days) / 56.0))
+        return by_weekday, flat
+
+    earlier = cutoff - dt.timedelta(days=28)
+    seen = {a for a, d in daily if earlier - dt.timedelta(days=55) <= d <= earlier}
+    weekday_before, flat_before = errors(earlier, seen)
+    airports = {r[0] for r in clean.select("aeropuerto").distinct().collect()}
+    weekday_errs, flat_errs = errors(cutoff, airports)
+    errs = weekday_errs if sum(weekday_before) < sum(flat_before) else flat_errs
     assert row.as_of == cutoff and row.rows == len(errs)
     assert row.mae == pytest.approx(sum(errs) / len(errs))
     assert row.flat_mae == pytest.approx(sum(flat_errs) / len(flat_errs))
