@@ -170,11 +170,22 @@ def _group_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
         )
         .groupBy(F.col("a.group").alias("left"), F.col("b.group").alias("right"))
         .agg(F.count("*").alias("common"), F.min(low).alias("low"), F.max(high).alias("high"))
-        .where(_enough(F.col("common"), F.col("low"), F.col("high"), similarity))
+        .where(groups_may_match(F.col("common"), F.col("low"), F.col("high"), similarity))
         .select("left", "right")
     )
 
 
+def groups_may_match(common: Column, low: Column, high: Column, similarity: Fraction) -> Column:
+    """Whether any two sets with sizes from low to high can be similar.
+
+    Without rounding, a size nearer to `high` only ever needs fewer common n-grams, so what
+    holds for any two members holds here.
+    """
+    num, den = similarity.numerator, similarity.denominator
+    needed = (F.greatest(low * den, high * num) + high * den) * num
+    return (common * den + high * num) * (num + den) > needed
+
+
 def _enough(common: Column, small: Column, large: Column, similarity: Fraction) -> Column:
     """Whether sets of these sizes can be similar with so many n-grams in both prefixes."""
     num, den = similarity.numerator, similarity.denominator

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,20 @@ def test_near_copies_match_brute_force(spark):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), group[i]) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("similarity", [Fraction(4, 5), Fraction(17, 20)])
+def test_groups_with_similar_members_are_expanded(spark, similarity):
+    rows = []
+    for large in range(1, 25):
+        for small in range(math.ceil(similarity * large), large + 1):
+            shared = math.ceil(similarity * (small + large) / (1 + similarity))
+            # The fewest n-grams that the prefixes of two such sets can have in common.
+            common = max(1, shared - math.ceil(similarity * large) + 1)
+            rows += [(common, low, high) for low in range(1, small + 1) for high in range(large, 27)]
+    sizes = spark.createDataFrame(rows, "common long, low long, high long")
+    kept = ngram_join.groups_may_match(F.col("common"), F.col("low"), F.col("high"), similarity)
+    assert sizes.where(~kept).isEmpty()
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = _docs(spark, ["a b c d e f"] * 2)
     assert ngram_join.similar_documents(docs.union(docs)).count() == 4
