@@ -7,8 +7,8 @@ first, so passages that many documents quote hardly ever bring two documents tog
 Documents with equal sets are collapsed into one. Sets with equal prefixes and sizes, and
 sets that agree on most of a few random picks, are compared with one leader each and form
 a group if they are similar; so thousands of near copies make one group, not millions of
-pairs. Groups that share enough of their prefixes are expanded, and each pair of their
-members is verified on the full sets.
+pairs. Groups that share an n-gram early enough in their prefixes are expanded, and each
+pair of their members is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -150,45 +150,37 @@ def _leader_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
 def _group_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
     """Pairs (left, right) of groups that may hold similar members.
 
-    If c n-grams are in both prefixes, one of the two sets lacks all others of its
-    own prefix in the other, which bounds what the two can share. For groups, the
-    bound holds for any sizes between their smallest and largest member.
+    Two sets share nothing that comes before their first common n-gram, so they are only
+    similar if both have enough n-grams from there on. A passage that many documents quote
+    comes late in their prefixes and so brings few of them together. For groups, the members
+    with the n-gram that leave the most room count.
     """
     num, den = similarity.numerator, similarity.denominator
     grams = (
-        members.select("group", "n_ngrams", F.explode("prefix").alias("gram"))
-        .groupBy("gram", "group").agg(F.min("n_ngrams").alias("low"), F.max("n_ngrams").alias("high"))
+        members.select("group", "n_ngrams", F.posexplode("prefix").alias("at", "gram"))
+        .groupBy("gram", "group").agg(
+            F.min("n_ngrams").alias("low"), F.max("n_ngrams").alias("high"),
+            F.max(F.col("n_ngrams") - F.col("at")).alias("rest"),
+        )
     )
-    a, b = grams.alias("a"), grams.alias("b")
-    low, high = F.least("a.low", "b.low"), F.greatest("a.high", "b.high")
     return (
-        a.join(b, "gram")
+        grams.alias("a").join(grams.alias("b"), "gram")
         .where(
             (F.col("a.group") < F.col("b.group"))
             & (F.col("a.high") * den >= F.col("b.low") * num)
             & (F.col("b.high") * den >= F.col("a.low") * num)
+            & (F.least("a.rest", "b.rest") * (num + den) >= (F.col("a.low") + F.col("b.low")) * num)
         )
-        .groupBy(F.col("a.group").alias("left"), F.col("b.group").alias("right"))
-        .agg(F.count("*").alias("common"), F.min(low).alias("low"), F.max(high).alias("high"))
-        .where(groups_may_match(F.col("common"), F.col("low"), F.col("high"), similarity))
-        .select("left", "right")
+        .select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).distinct()
     )
 
 
-def groups_may_match(common: Column, low: Column, high: Column, similarity: Fraction) -> Column:
-    """Whether any two sets with sizes from low to high can be similar.
+def _enough(common: Column, small: Column, large: Column, similarity: Fraction) -> Column:
+    """Whether sets of these sizes can be similar with so many n-grams in both prefixes.
 
-    Without rounding, a size nearer to `high` only ever needs fewer common n-grams, so what
-    holds for any two members holds here.
+    One of the two sets lacks all other n-grams of its own prefix in the other set.
     """
     num, den = similarity.numerator, similarity.denominator
-    needed = (F.greatest(low * den, high * num) + high * den) * num
-    return (common * den + high * num) * (num + den) > needed
-
-
-def _enough(common: Column, small: Column, large: Column, similarity: Fraction) -> Column:
-    """Whether sets of these sizes can be similar with so many n-grams in both prefixes."""
-    num, den = similarity.numerator, similarity.denominator
     # A prefix leaves out ceil(similarity * size) - 1 n-grams.
     beyond = F.ceil(large * num / den) - 1
     return (common + beyond) * (num + den) >= (F.greatest(small, F.ceil(large * num / den)) + large) * num

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from fractions import Fraction
 
@@ -90,18 +89,22 @@ def test_near_copies_match_brute_force(spark):
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), group[i]) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize("similarity", [Fraction(4, 5), Fraction(17, 20)])
-def test_groups_with_similar_members_are_expanded(spark, similarity):
-    rows = []
-    for large in range(1, 25):
-        for small in range(math.ceil(similarity * large), large + 1):
-            shared = math.ceil(similarity * (small + large) / (1 + similarity))
-            # The fewest n-grams that the prefixes of two such sets can have in common.
-            common = max(1, shared - math.ceil(similarity * large) + 1)
-            rows += [(common, low, high) for low in range(1, small + 1) for high in range(large, 27)]
-    sizes = spark.createDataFrame(rows, "common long, low long, high long")
-    kept = ngram_join.groups_may_match(F.col("common"), F.col("low"), F.col("high"), similarity)
-    assert sizes.where(~kept).isEmpty()
+@pytest.mark.parametrize("similarity", [Fraction(1, 2), Fraction(4, 5)])
+def test_similar_sets_of_different_groups_become_pairs(spark, similarity):
+    rng = random.Random(4)
+    common = _words(8, 20)
+    texts = [" ".join(common[rng.randint(0, 9):] + _words(s % 25, rng.randint(0, 9))) for s in range(150)]
+    sets = [set(t.split()) for t in texts]
+    want = {
+        (i, j) for j in range(150) for i in range(150)
+        if i % 7 < j % 7 and len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j])
+    }
+    members = ngram_join._sets(_docs(spark, texts), 1, similarity).selectExpr(
+        "doc_id as set", "doc_id % 7 as group", "n_ngrams", "prefix")
+    alone = members.withColumn("group", F.col("set"))
+    assert want and want <= set(map(tuple, ngram_join._member_pairs(members, similarity).collect()))
+    found = set(map(tuple, ngram_join._member_pairs(alone, similarity).collect()))
+    assert {(min(p), max(p)) for p in want} <= found
 
 
 def test_repeated_rows_and_no_rows(spark):
