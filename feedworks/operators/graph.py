@@ -44,7 +44,7 @@ def pagerank(
     `edges` has columns src, dst, weight. Out-weights are normalised per
     source, the teleport is uniform, and nodes without out-edges spread their
     score uniformly over all nodes. Iterates until the L1 change is below
-    `tol`. Scores add up to 1.
+    `tol`, and fails if that takes more than `max_iter` rounds. Scores add up to 1.
     """
     checkpoint_root(edges.sparkSession)
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
@@ -96,6 +96,8 @@ def pagerank(
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} rounds")
     total = ranks.agg(F.sum("score")).first()[0]
     return ranks.select("node", (F.col("score") / F.lit(total)).alias("score"))
 

@@ -84,6 +84,12 @@ def test_pagerank_small_graph(spark):
         assert got[node] == pytest.approx(score, abs=1e-8)
 
 
+def test_pagerank_fails_rather_than_stop_early(spark):
+    df = spark.createDataFrame(SMALL_EDGES, "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="not converged"):
+        pagerank(df, max_iter=2)
+
+
 def test_components_and_hops_small_graph(spark):
     pairs = [("A", "B"), ("B", "C"), ("D", "E"), ("F", "F"), ("C", "G")]
     df = spark.createDataFrame(pairs, "src string, dst string")
