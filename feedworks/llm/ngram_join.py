@@ -7,8 +7,10 @@ first, so passages that many documents quote hardly ever bring two documents tog
 Documents with equal sets are collapsed into one. Sets with equal prefixes and sizes, and
 sets that agree on most of a few random picks, are compared with one leader each and form
 a group if they are similar; so thousands of near copies make one group, not millions of
-pairs. Groups that share an n-gram early enough in their prefixes are expanded, and each
-pair of their members is verified on the full sets.
+pairs. Groups that share an n-gram early enough in their prefixes are compared by their
+leaders. Jaccard distance obeys the triangle inequality, so only groups whose leaders are
+close can hold similar members. These are expanded, and each pair of their members is
+verified on the full sets.
 """
 
 from __future__ import annotations
@@ -143,35 +145,60 @@ def _leader_pairs(sets: DataFrame, similarity: Fraction) -> DataFrame:
         .groupBy(F.col("first.set").alias("src"), F.col("set").alias("dst"))
         .agg(F.count("*").alias("n"), F.min("at").alias("at"))
         .where((F.col("n") >= PICKS // 2) | (F.col("at") == -1))
-        .select("src", "dst")
+        .select("src", "dst", F.lit(1).alias("steps"))
+    )
+
+
+def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Each set with its group, named by the smallest leader it is linked with, or itself.
+
+    `followers` counts a group's sets other than its leader. Sets of one component are
+    connected already, so no more links between them are needed.
+    """
+    leaders = saved(links.groupBy(F.col("dst").alias("set")).agg(F.min("src").alias("group")), "ngram-leaders")
+    followers = leaders.groupBy("group").agg(F.count("*").alias("followers"))
+    return (
+        sets.join(leaders, "set", "left").withColumn("group", F.coalesce("group", "set"))
+        .join(followers, "group", "left")
+        .join(components(links).withColumnRenamed("node", "set"), "set", "left")
+        .select("set", "group", F.coalesce("followers", F.lit(0)).alias("followers"),
+                F.coalesce("component", "set").alias("component"), "n_ngrams", "prefix")
     )
 
 
 def _group_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pairs (left, right) of groups that may hold similar members.
+    """Pairs (src, dst) of groups that may hold similar members, the larger group first.
 
     Two sets share nothing that comes before their first common n-gram, so they are only
     similar if both have enough n-grams from there on. A passage that many documents quote
     comes late in their prefixes and so brings few of them together. For groups, the members
     with the n-gram that leave the most room count.
+
+    `steps` says how far apart the leaders of such groups can be: one link between two
+    members, and one more from each member to its leader.
     """
     num, den = similarity.numerator, similarity.denominator
     grams = (
-        members.select("group", "n_ngrams", F.posexplode("prefix").alias("at", "gram"))
-        .groupBy("gram", "group").agg(
+        members.select("group", "component", "followers", "n_ngrams", F.posexplode("prefix").alias("at", "gram"))
+        .groupBy("gram", "group", "component", "followers").agg(
             F.min("n_ngrams").alias("low"), F.max("n_ngrams").alias("high"),
             F.max(F.col("n_ngrams") - F.col("at")).alias("rest"),
         )
     )
+    order = lambda side: F.struct(f"{side}.followers", f"{side}.group")
     return (
         grams.alias("a").join(grams.alias("b"), "gram")
         .where(
-            (F.col("a.group") < F.col("b.group"))
+            (order("a") > order("b")) & (F.col("a.component") != F.col("b.component"))
             & (F.col("a.high") * den >= F.col("b.low") * num)
             & (F.col("b.high") * den >= F.col("a.low") * num)
             & (F.least("a.rest", "b.rest") * (num + den) >= (F.col("a.low") + F.col("b.low")) * num)
         )
-        .select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).distinct()
+        .select(
+            F.col("a.group").alias("src"), F.col("b.group").alias("dst"),
+            F.expr("1 + int(a.followers > 0) + int(b.followers > 0)").alias("steps"),
+        )
+        .distinct()
     )
 
 
@@ -186,8 +213,13 @@ def _enough(common: Column, small: Column, large: Column, similarity: Fraction)
     return (common + beyond) * (num + den) >= (F.greatest(small, F.ceil(large * num / den)) + large) * num
 
 
-def _member_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
+def _member_pairs(members: DataFrame, docs: DataFrame, n: int, similarity: Fraction) -> DataFrame:
     """Pairs (src, dst) of sets in different groups that may be similar."""
+    groups = saved(_group_pairs(members, similarity), "ngram-groups")
+    # Two single sets are verified once, as members.
+    close = groups.where("steps = 1").select("src", "dst").unionByName(
+        _verified(groups.where("steps > 1"), docs, n, similarity)
+    ).toDF("left", "right")
     num, den = similarity.numerator, similarity.denominator
     side = lambda group, name: members.select(
         F.col("group").alias(group), F.col("set").alias(name),
@@ -195,10 +227,11 @@ def _member_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
     )
     small, large = F.least("src_size", "dst_size"), F.greatest("src_size", "dst_size")
     common = F.size(F.array_intersect("src_prefix", "dst_prefix"))
+    # The smaller group goes first; members of the larger one are filtered as they are joined.
     return (
-        _group_pairs(members, similarity).join(side("left", "src"), "left").join(side("right", "dst"), "right")
+        close.join(side("right", "dst"), "right").join(side("left", "src"), "left")
         .where((small * den >= large * num) & _enough(common, small, large, similarity))
-        .select("src", "dst")
+        .select("src", "dst", F.lit(1).alias("steps"))
     )
 
 
@@ -209,19 +242,24 @@ def _verifier(n: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch
         hashes, last, grams = WordHashes(), None, np.empty(0, np.uint64)
         for batch in batches:
             keep = []
-            for text, other in zip(*(batch.column(c).to_pylist() for c in ("text", "other")), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("text", "other", "steps"))
+            for text, other, steps in zip(*columns, strict=True):
                 if text != last:
                     last, grams = text, ngram_set(text, n, hashes)
                 others = ngram_set(other, n, hashes)
                 both = len(np.intersect1d(grams, others, assume_unique=True))
-                keep.append(both * den >= num * (len(grams) + len(others) - both))
+                least = den - steps * (den - num)
+                keep.append(both * den >= least * (len(grams) + len(others) - both))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
     return verify
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, similarity: Fraction) -> DataFrame:
-    """The pairs (src, dst) of sets that are similar, judged on their whole texts."""
+    """The pairs (src, dst) of sets at most `steps` links apart, judged on their whole texts.
+
+    A link allows a Jaccard distance of 1 - similarity, and distances add up.
+    """
     pairs = saved(pairs, "ngram-candidates")
     wanted = pairs.select(F.col("src").alias("set")).union(pairs.select("dst")).distinct()
     texts = docs.select(F.col("doc_id").alias("set"), F.col("text").cast("binary").alias("text"))
@@ -236,7 +274,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, similarity: Fraction) -
     rows = (
         pairs.join(texts.select(F.col("set").alias("src"), "text"), "src")
         .join(texts.select(F.col("set").alias("dst"), F.col("text").alias("other")), "dst")
-        .select("src", "dst", "text", "other")
+        .select("src", "dst", "steps", "text", "other")
     )
     kind = pairs.schema["src"].dataType.simpleString()
     return saved(rows.mapInArrow(_verifier(n, similarity), f"src {kind}, dst {kind}"), "ngram-links")
@@ -261,13 +299,8 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> D
         "ngram-distinct",
     )
     links = _verified(_leader_pairs(distinct, similarity), docs, n, similarity)
-    grouped = components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    members = saved(
-        distinct.join(grouped, "set", "left")
-        .select("set", F.coalesce("group", "set").alias("group"), "n_ngrams", "prefix"),
-        "ngram-members",
-    )
-    links = links.unionByName(_verified(_member_pairs(members, similarity), docs, n, similarity))
+    members = saved(_grouped(distinct, links), "ngram-members")
+    links = links.unionByName(_verified(_member_pairs(members, docs, n, similarity), docs, n, similarity))
     found = distinct.select("signature", "set").join(
         components(links).withColumnRenamed("node", "set"), "set", "left"
     ).select("signature", F.coalesce("component", "set").alias("component"))

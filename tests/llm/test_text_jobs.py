@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -95,16 +96,22 @@ def test_similar_sets_of_different_groups_become_pairs(spark, similarity):
     common = _words(8, 20)
     texts = [" ".join(common[rng.randint(0, 9):] + _words(s % 25, rng.randint(0, 9))) for s in range(150)]
     sets = [set(t.split()) for t in texts]
-    want = {
-        (i, j) for j in range(150) for i in range(150)
-        if i % 7 < j % 7 and len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j])
+    similar = {
+        (i, j) for j in range(150) for i in range(j + 1)
+        if len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j]) and sets[i]
     }
-    members = ngram_join._sets(_docs(spark, texts), 1, similarity).selectExpr(
-        "doc_id as set", "doc_id % 7 as group", "n_ngrams", "prefix")
-    alone = members.withColumn("group", F.col("set"))
-    assert want and want <= set(map(tuple, ngram_join._member_pairs(members, similarity).collect()))
-    found = set(map(tuple, ngram_join._member_pairs(alone, similarity).collect()))
-    assert {(min(p), max(p)) for p in want} <= found
+    docs = _docs(spark, texts)
+    prefixes = ngram_join._sets(docs, 1, similarity)
+    leaders = [min((i for i, k in similar if k == j), default=j) for j in range(150)]
+    for group in (leaders, list(range(150))):
+        followers = Counter(g for j, g in enumerate(group) if j != g)
+        named = [(j, g, g, followers[g]) for j, g in enumerate(group)]
+        members = prefixes.join(
+            spark.createDataFrame(named, "doc_id long, group long, component long, followers long"), "doc_id"
+        ).withColumnRenamed("doc_id", "set")
+        want = {(i, j) for i, j in similar if group[i] != group[j]}
+        found = ngram_join._member_pairs(members, docs, 1, similarity).collect()
+        assert want and want <= {(min(p.src, p.dst), max(p.src, p.dst)) for p in found}
 
 
 def test_repeated_rows_and_no_rows(spark):
