@@ -1 +1 @@
-"""Generic DataFrame operators: relational, ranking, sizing checks and graphs."""
+"""Generic DataFrame operators: relational, ranking and graphs."""

@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.sizing import bounded_broadcast
 
 
 def source_col(name: str) -> Column:
@@ -97,18 +96,15 @@ def enrich(
     lookup: DataFrame,
     on: str,
     columns: Sequence[str],
-    max_broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Left outer equi-join that adds lookup columns.
 
     Unmatched rows get NULLs and a repeated lookup key multiplies rows. The
     lookup is narrowed to the key and the wanted columns first so no other
-    name becomes ambiguous. It is broadcast only after its row count has been
-    checked against `max_broadcast_rows`; a larger lookup falls back to a
-    shuffle join that adaptive execution can still re-plan.
+    name becomes ambiguous. Spark broadcasts it if its size in bytes allows.
     """
     narrow = lookup.select(on, *columns)
-    return df.join(bounded_broadcast(narrow, max_broadcast_rows), on, "left")
+    return df.join(narrow, on, "left")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

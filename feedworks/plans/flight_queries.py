@@ -20,7 +20,6 @@ from feedworks.functions import to_double
 from feedworks.functions.geo import haversine_km
 from feedworks.operators.ranking import first_n, rank_within
 from feedworks.operators.relational import distinct_rows, newest_first, rows_in_both
-from feedworks.operators.sizing import bounded_broadcast
 from feedworks.plans.cleaning import (
     CLEAN_FLIGHTS_2021_SQL,
     CLEAN_FLIGHTS_2022_SQL,
@@ -30,7 +29,6 @@ from feedworks.plans.cleaning import (
 
 TAKEOFF = "Despegue"
 LANDING = "Aterrizaje"
-DIRECTORY_MAX_BROADCAST_ROWS = 200_000
 
 
 def _count_where(cond) -> F.Column:
@@ -158,7 +156,7 @@ def flights_with_airport_details(clean: DataFrame, airports_raw: DataFrame) -> D
     unmatched flight appears once with NULL details. The directory is broadcast
     after a size check, so the skewed airport codes never shuffle.
     """
-    details = bounded_broadcast(_directory_details(airports_raw), DIRECTORY_MAX_BROADCAST_ROWS)
+    details = _directory_details(airports_raw)
     return clean.join(details, "aeropuerto", "left").select(
         *clean.columns, "airport_name", "airport_type", "airport_province"
     )
@@ -178,10 +176,7 @@ def traffic_by_province(clean: DataFrame, airports_raw: DataFrame) -> DataFrame:
     the directory; the result equals grouping the per-match detail rows.
     """
     per_airport = airport_totals(clean)
-    provinces = bounded_broadcast(
-        airports_raw.select(F.col("local").alias("aeropuerto"), F.col("provincia")),
-        DIRECTORY_MAX_BROADCAST_ROWS,
-    )
+    provinces = airports_raw.select(F.col("local").alias("aeropuerto"), F.col("provincia"))
     return (
         per_airport.join(provinces, "aeropuerto", "left")
         .groupBy(F.col("provincia").alias("airport_province"))
@@ -361,7 +356,7 @@ def unknown_airport_codes(clean: DataFrame, airports_raw: DataFrame) -> DataFram
     Movements are counted per (code, role) first; only those few rows meet the
     directory codes in an anti join.
     """
-    listed = bounded_broadcast(_directory_codes(airports_raw), DIRECTORY_MAX_BROADCAST_ROWS)
+    listed = _directory_codes(airports_raw)
     return _codes_by_role(clean).join(listed, "code", "left_anti")
 
 
@@ -482,7 +477,7 @@ def airport_positions(airports_raw: DataFrame) -> DataFrame:
 
 def route_distances(clean: DataFrame, airports_raw: DataFrame) -> DataFrame:
     """Great-circle distance of every flown pair whose two positions are known."""
-    pos = bounded_broadcast(airport_positions(airports_raw), DIRECTORY_MAX_BROADCAST_ROWS)
+    pos = airport_positions(airports_raw)
     a = pos.select(F.col("code").alias("airport_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
     b = pos.select(F.col("code").alias("airport_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
     pairs = route_pairs(clean).join(a, "airport_a").join(b, "airport_b")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from feedworks.functions import to_double
 from feedworks.operators.ranking import first_n, rank_top_with_ties
 from feedworks.operators.relational import distinct_rows
-from feedworks.operators.sizing import bounded_broadcast
 from feedworks.plans.cleaning import (
     CLEAN_RENTALS_EXTRAS_SQL,
     CLEAN_STATES_SQL,
@@ -26,8 +25,6 @@ from feedworks.plans.cleaning import (
     with_clean_rentals,
 )
 
-LOOKUP_MAX_BROADCAST_ROWS = 200_000
-
 
 def rentals_by_fuel_type(analytics: DataFrame) -> DataFrame:
     """Listings, average rating and total renter trips per fuel type."""
@@ -161,7 +158,7 @@ QUALIFY rank <= 10"""
 def unmatched_rental_states(rentals: DataFrame, states: DataFrame) -> DataFrame:
     """Codes of clean rentals that no clean lookup row carries, with listing counts."""
     per_code = rentals.groupBy("state_code").agg(F.count(F.lit(1)).alias("listings"))
-    codes = bounded_broadcast(states.select("state_code").distinct(), LOOKUP_MAX_BROADCAST_ROWS)
+    codes = states.select("state_code").distinct()
     return per_code.join(codes, "state_code", "left_anti")
 
 

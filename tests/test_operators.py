@@ -22,7 +22,6 @@ from feedworks.operators.relational import (
     project,
     rows_in_both,
 )
-from feedworks.operators.sizing import bounded_broadcast, row_count_at_most
 
 
 def test_dotted_headers_and_rename(spark):
@@ -62,13 +61,6 @@ def test_enrich_multiplies_on_repeated_keys_and_keeps_unmatched(spark):
     assert sorted((r.v, r.name) for r in out.collect()) == [(1, "one"), (1, "two"), (2, None), (3, None)]
 
 
-def test_size_check_bounds_the_broadcast(spark):
-    small = spark.range(10)
-    assert row_count_at_most(small, 10) and not row_count_at_most(small, 9)
-    plan = bounded_broadcast(small, 5)._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
-
-
 def test_views_answer_sql(spark):
     as_view(spark.createDataFrame([(1,), (2,)], "n int"), "small_numbers")
     assert spark.sql("SELECT sum(n) AS s FROM small_numbers").first().s == 3
