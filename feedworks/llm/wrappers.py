@@ -6,7 +6,8 @@ of its own, with slots where the text differs from page to page. It starts as th
 outline of one page and is aligned with page after page of the same host: what only one
 side has becomes optional, neighbours of the same kind become one repeated element, and
 texts that differ become a slot. The part of the wrapper that holds the article tells
-where to read the text of each page; what reads the same on all pages belongs to the site.
+where to read the text of each page. Text goes only where the markup shows that it is no part of
+the article, never because other pages have it too.
 
 Pages are aligned within each task first, then the tasks' wrappers with each other, so a
 host may have any number of pages.
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.html_text import Element, blocks, parse
 
-#: Pages on which a text must be the same to count as the site's own.
-SITE_TEXT_PAGES = 20
 #: Share of a page's text that a part must hold to be taken for the article.
 _MAIN_SHARE = 0.7
 _SLOT = None
@@ -83,8 +82,8 @@ def align(a: dict, b: dict) -> dict:
     }
 
 
-def main_part(wrapper: dict) -> tuple[list[str], list[list[str]]]:
-    """Path of keys to the part that holds the article, and paths below it to the site's own texts.
+def main_part(wrapper: dict) -> list[str]:
+    """Path of keys to the part that holds the article.
 
     An article or main element is taken if there is one; otherwise the innermost part
     that still holds most of the text.
@@ -101,7 +100,7 @@ def main_part(wrapper: dict) -> tuple[list[str], list[list[str]]]:
             if not inner["parts"]:
                 break
             path, node = [*path, inner["key"]], inner
-    return path, list(_site_texts(node, []))
+    return path
 
 
 def _marked(node: dict, path: list[str]) -> tuple[list[str], dict] | None:
@@ -116,16 +115,6 @@ def _marked(node: dict, path: list[str]) -> tuple[list[str], dict] | None:
     return found
 
 
-def _site_texts(node: dict, path: list[str]) -> Iterator[list[str]]:
-    """Single elements whose text never differs, below a part where other text does."""
-    differs = any(p["text"] is _SLOT for p in node["parts"])
-    for part in node["parts"]:
-        here = [*path, part["key"]]
-        if differs and part["text"] and not part["many"] and not part["parts"] and part["pages"] >= SITE_TEXT_PAGES:
-            yield here
-        yield from _site_texts(part, here)
-
-
 def _at(element: Element, path: list[str]) -> list[Element]:
     found = [element]
     for key in path:
@@ -133,16 +122,14 @@ def _at(element: Element, path: list[str]) -> list[Element]:
     return found
 
 
-def main_text(page: str | None, wrapper: tuple[list[str], list[list[str]]] | None) -> str:
+def main_text(page: str | None, path: list[str] | None) -> str:
     """The article's blocks, one to a line. A page that the wrapper doesn't fit gets its own."""
     if not page:
         return ""
     tree = parse(page)
-    if wrapper is None or not (parts := _at(tree, wrapper[0])):
-        wrapper = main_part(outline(tree))
-        parts = _at(tree, wrapper[0])
-    site = frozenset(id(e) for part in parts for path in wrapper[1] for e in _at(part, path))
-    return "\n".join(text for part in parts for text in blocks(part, site))
+    if path is None or not (parts := _at(tree, path)):
+        parts = _at(tree, main_part(outline(tree)))
+    return "\n".join(text for part in parts for text in blocks(part))
 
 
 def _merge(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
@@ -196,7 +183,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = infer_wrappers(pages)
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known: dict[str, tuple] = {}
+        known: dict[str, list[str] | None] = {}
         for htmls, wrapper in batches:
             texts = []
             for page, rule in zip(htmls.to_pylist(), wrapper.to_pylist(), strict=True):

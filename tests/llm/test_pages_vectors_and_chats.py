@@ -35,6 +35,16 @@ def test_article_text_without_the_rest_of_the_page(spark):
     assert [found[5 + i] for i in range(5)] == [f"Title\nFirst w{i} text here\nSecond w{i} one" for i in range(5)]
 
 
+def _text_on_all(spark, page, pages=20):
+    """The text of the last of so many pages of one site; {0} in the page differs on each."""
+    return _texts(spark, [("http://a.example/", PAGE.format(main=page.format(i))) for i in range(pages)])[pages - 1]
+
+
+def test_text_that_all_pages_share_stays_in_the_article(spark):
+    page = "<article><h1>T{0}</h1><p>By our staff</p><h2>Summary</h2><p>a{0}</p><p>b{0}</p><h2>End {0}</h2></article>"
+    assert _text_on_all(spark, page) == "T19\nBy our staff\nSummary\na19\nb19\nEnd 19"
+
+
 def test_wrappers_hold_optional_and_repeated_parts():
     from feedworks.llm.html_text import parse
     a, b = (wrappers.outline(parse(f"<div><h1>{t}</h1>{more}<p>x</p><p>y</p></div>"))
