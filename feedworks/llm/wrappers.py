@@ -19,6 +19,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ _INLINE = frozenset("#page b i em strong a span u s small sub sup code mark font
 
 
 def outline(element: Element) -> dict:
-    """The wrapper of a single element: key, pages, chars of text, fixed text or slot, parts."""
+    """The wrapper of a single element: key, pages, chars of text, hash of its own text or slot, parts."""
     parts, own = [], []
     for item in element.items:
         if isinstance(item, str):
@@ -45,7 +46,8 @@ def outline(element: Element) -> dict:
     text = " ".join(" ".join(own).split())
     return {
         "key": element.key, "pages": 1, "chars": len(text) + sum(p["chars"] for p in parts),
-        "text": text[:200] if text else "", "parts": _repeats(parts), "many": False, "maybe": False,
+        "text": xxhash.xxh3_128_hexdigest(text.encode("utf-8", "replace")) if text else "",
+        "parts": _repeats(parts), "many": False, "maybe": False,
     }
 
 

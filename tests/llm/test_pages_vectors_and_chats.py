@@ -45,6 +45,15 @@ def test_text_that_all_pages_share_stays_in_the_article(spark):
     assert _text_on_all(spark, page) == "T19\nBy our staff\nSummary\na19\nb19\nEnd 19"
 
 
+def test_long_texts_that_start_alike_differ(spark):
+    from feedworks.llm.html_text import parse
+    opening = "word " * 60
+    a, b = (wrappers.outline(parse(f"<p>{opening}{end}</p>")) for end in "xy")
+    assert wrappers.align(a, b)["parts"][0]["text"] is None
+    page = f"<article><h1>T{{0}}</h1><div>{opening}{{0}}</div></article>"
+    assert _text_on_all(spark, page) == f"T19\n{opening}19"
+
+
 def test_wrappers_hold_optional_and_repeated_parts():
     from feedworks.llm.html_text import parse
     a, b = (wrappers.outline(parse(f"<div><h1>{t}</h1>{more}<p>x</p><p>y</p></div>"))
