@@ -15,7 +15,9 @@ host may have any number of pages.
 
 from __future__ import annotations
 
+import html
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,32 +27,51 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.html_text import Element, blocks, parse
 
-#: Share of a page's text that a part must hold to be taken for the article.
+#: Share of a page's text that a part must hold for link lists beside it to be menus.
 _MAIN_SHARE = 0.7
 _SLOT = None
+_LETTER = re.compile(r"[^\W_]")
+#: What may stand beside an article element and still belong to it.
+_ARTICLE_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 hgroup p section article".split())
+#: Asides by whose side a page's menus stand.
+_FRAME = frozenset("nav navbar navigation menu header masthead banner footer contentinfo sidebar".split())
 _INLINE = frozenset("#page b i em strong a span u s small sub sup code mark font br img wbr abbr cite q".split())
 
 
 def outline(element: Element) -> dict:
-    """The wrapper of a single element: key, pages, chars of text, hash of its own text or slot, parts."""
-    parts, own = [], []
+    """The wrapper of a single element: key, pages, chars of text, fixed text or slot, parts.
+
+    `text` is a hash of the element's whole own text, `plain` tells whether there are words
+    outside links, and `frame` whether a menu, header or footer of the page stands in the element.
+    """
+    parts, own, plain, frame = [], [], False, False
     for item in element.items:
         if isinstance(item, str):
             own.append(item)
+            plain = plain or _has_words(item)
         elif item.aside:
-            continue
+            frame = frame or not _FRAME.isdisjoint(item.key.split("."))
         elif item.name in _INLINE:
             own.extend(blocks(item))
+            plain = plain or _has_words(item)
         else:
             parts.append(outline(item))
     text = " ".join(" ".join(own).split())
     return {
         "key": element.key, "pages": 1, "chars": len(text) + sum(p["chars"] for p in parts),
+        "plain": plain or any(p["plain"] for p in parts), "frame": frame,
         "text": xxhash.xxh3_128_hexdigest(text.encode("utf-8", "replace")) if text else "",
         "parts": _repeats(parts), "many": False, "maybe": False,
     }
 
 
+def _has_words(item: str | Element) -> bool:
+    """Whether a text or an element has words outside links."""
+    if isinstance(item, str):
+        return bool(_LETTER.search(html.unescape(item)))
+    return not item.aside and item.name != "a" and any(map(_has_words, item.items))
+
+
 def _repeats(parts: list[dict]) -> list[dict]:
     """Join neighbours of the same kind into one repeated element."""
     joined: list[dict] = []
@@ -79,44 +100,58 @@ def align(a: dict, b: dict) -> dict:
     parts.extend(p | {"maybe": True} for p in right[at:])
     return {
         "key": a["key"], "pages": a["pages"] + b["pages"], "chars": a["chars"] + b["chars"],
+        "plain": a["plain"] or b["plain"], "frame": a["frame"] or b["frame"],
         "text": a["text"] if a["text"] == b["text"] else _SLOT, "parts": _repeats(parts),
         "many": a["many"] or b["many"], "maybe": a["maybe"] or b["maybe"],
     }
 
 
-def main_part(wrapper: dict) -> list[str]:
-    """Path of keys to the part that holds the article.
+def main_part(wrapper: dict) -> tuple[list[str], list[list[str]]]:
+    """Path of keys to the part that holds the article, and paths below it to the page's menus.
 
-    An article or main element is taken if there is one; otherwise the innermost part
-    that still holds most of the text.
+    The main element is taken if there is one, otherwise the article element with the
+    headings, paragraphs and sections beside it, otherwise the whole page.
     """
-    path, node = [], wrapper
-    marked = _marked(wrapper, [])
-    if marked:
-        path, node = marked
-    else:
-        while True:
-            inner = max(node["parts"], key=lambda p: p["chars"], default=None)
-            if inner is None or inner["many"] or inner["chars"] < _MAIN_SHARE * max(node["chars"], 1):
-                break
-            if not inner["parts"]:
-                break
-            path, node = [*path, inner["key"]], inner
-    return path
-
-
-def _marked(node: dict, path: list[str]) -> tuple[list[str], dict] | None:
+    nodes = _marked([wrapper]) or [wrapper]
+    while len(nodes) > 1 and nodes[-1]["key"] != "main" and _adds_article_blocks(*nodes[-2:]):
+        nodes.pop()
+    return [n["key"] for n in nodes[1:]], list(_menus(nodes[-1]))
+
+
+def _marked(nodes: list[dict]) -> list[dict] | None:
+    """The way down to the outermost main or article element with the most text."""
     found = None
-    for part in node["parts"]:
-        here = [*path, part["key"]]
-        inner = (here, part) if part["key"] == "article" else _marked(part, here)
-        if inner is None and part["key"] == "main":
-            inner = (here, part)
-        if inner and inner[1]["chars"] and (found is None or inner[1]["chars"] > found[1]["chars"]):
+    for part in nodes[-1]["parts"]:
+        here = [*nodes, part]
+        inner = here if part["key"] in ("main", "article") else _marked(here)
+        if inner and inner[-1]["chars"] and (found is None or inner[-1]["chars"] > found[-1]["chars"]):
             found = inner
     return found
 
 
+def _adds_article_blocks(outer: dict, inner: dict) -> bool:
+    return not outer["frame"] and outer["text"] == "" and all(
+        p is inner or p["key"].split(".")[0] in _ARTICLE_BLOCKS for p in outer["parts"]
+    )
+
+
+def _menus(node: dict) -> Iterator[list[str]]:
+    """Parts with all their text in links that stand beside the article, not in it."""
+    path: list[str] = []
+    while node["parts"]:
+        inner = max(node["parts"], key=lambda p: (p["key"] == "article", p["chars"]))
+        article = inner["key"] == "article"
+        dense = inner["parts"] and not inner["many"] and inner["chars"] >= _MAIN_SHARE * node["chars"]
+        if not inner["plain"] or not (article or dense):
+            break
+        if article or node["frame"]:
+            kept = {p["key"] for p in node["parts"] if p["plain"]}
+            yield from ([*path, key] for key in sorted({p["key"] for p in node["parts"]} - kept))
+        if article:
+            break
+        path, node = [*path, inner["key"]], inner
+
+
 def _at(element: Element, path: list[str]) -> list[Element]:
     found = [element]
     for key in path:
@@ -124,14 +159,16 @@ def _at(element: Element, path: list[str]) -> list[Element]:
     return found
 
 
-def main_text(page: str | None, path: list[str] | None) -> str:
+def main_text(page: str | None, wrapper: tuple[list[str], list[list[str]]] | None) -> str:
     """The article's blocks, one to a line. A page that the wrapper doesn't fit gets its own."""
     if not page:
         return ""
     tree = parse(page)
-    if path is None or not (parts := _at(tree, path)):
-        parts = _at(tree, main_part(outline(tree)))
-    return "\n".join(text for part in parts for text in blocks(part))
+    if wrapper is None or not (parts := _at(tree, wrapper[0])):
+        wrapper = main_part(outline(tree))
+        parts = _at(tree, wrapper[0])
+    menus = frozenset(id(e) for part in parts for path in wrapper[1] for e in _at(part, path))
+    return "\n".join(text for part in parts for text in blocks(part, menus))
 
 
 def _merge(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
@@ -185,7 +222,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrappers = infer_wrappers(pages)
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known: dict[str, list[str] | None] = {}
+        known: dict[str, tuple] = {}
         for htmls, wrapper in batches:
             texts = []
             for page, rule in zip(htmls.to_pylist(), wrapper.to_pylist(), strict=True):

@@ -54,6 +54,18 @@ def test_long_texts_that_start_alike_differ(spark):
     assert _text_on_all(spark, page) == f"T19\n{opening}19"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='post'><h1>Title</h1><div class='body'><p>{0}</p><p>{1}</p></div><div class='more'><p>End</p></div></div>",
+    "<h1>Title</h1><div class='body'><p>{0}</p><p>{1}</p></div><section><p>End</p></section>",
+    "<main><h1>Title</h1><article><p>{0}</p><p>{1}</p></article><p>End</p></main>",
+    "<div><div><h1>Title</h1><article><p>{0}</p><p>{1}</p></article><section>End</section></div></div>",
+    "<ul><li><a href='/'>Home</a></ul><div><h1>Title</h1><div><p>{0}</p><p>{1}</p></div><p>End</p></div>",
+])
+def test_headings_and_sections_beside_the_longest_part_stay(spark, page):
+    first, second = "first " * 40 + "one", "second " * 40 + "one"
+    assert _text_on_all(spark, page.format(first, second), 2) == f"Title\n{first}\n{second}\nEnd"
+
+
 def test_wrappers_hold_optional_and_repeated_parts():
     from feedworks.llm.html_text import parse
     a, b = (wrappers.outline(parse(f"<div><h1>{t}</h1>{more}<p>x</p><p>y</p></div>"))
