@@ -13,8 +13,9 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>|<[a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_PART = re.compile(r"[A-Z]?[a-z]+")
+_HINT = re.compile(r"""(?<![\w:-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_PART = re.compile(r"[A-Z]?[a-z]+|[^\W\d_]+")
+_ARTICLE = re.compile(r"<article\b", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,7 +30,7 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}),
     "option": ({"option"}, {"select"}),
 }
-#: Parts of a page that are no article text: by element, and by words in class, id or role.
+#: Parts of a page that are no article text: by element, and by class, id or role.
 _ASIDE_ELEMENTS = frozenset(
     "nav footer aside form button select dialog menu head header object audio video canvas".split()
 )
@@ -39,6 +40,13 @@ _ASIDE_WORDS = frozenset(
     " navbar navigation newsletter notice notices pager pagination popup promo promotion related replies"
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or how an aside is shown. Any other word makes a name one of content:
+#: "share-buttons" is an aside, "share-prices" is not.
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons container fixed global icons inner left links main outer page"
+    " panel posts primary right secondary section site slot sticky top unit wrap wrapper x".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements nested deeper than this stand beside each other.
 _DEEPEST = 200
 _NEVER_ASIDE = frozenset("html body main article".split())
@@ -49,12 +57,27 @@ class Element:
 
     __slots__ = ("aside", "items", "key", "name")
 
-    def __init__(self, name: str, attrs: str = ""):
-        hints = {w.lower() for m in _HINT.finditer(attrs) for w in _PART.findall(m[1])}
-        self.name = name
-        self.key = ".".join([name, *sorted(hints)]) if name not in _NEVER_ASIDE else name
-        self.aside = name not in _NEVER_ASIDE and (name in _ASIDE_ELEMENTS or bool(hints & _ASIDE_WORDS))
+    def __init__(self, name: str, attrs: str = "", in_article: bool = False):
+        self.name, self.key = name, name
+        self.aside = name in _ASIDE_ELEMENTS
         self.items: list[str | Element] = []
+        if name in _NEVER_ASIDE or not attrs:
+            return
+        words: set[str] = set()
+        for hint in _HINT.finditer(attrs):
+            # The ids of headings and of an article's sections are link targets made from their titles.
+            anchor = hint[1].lower() == "id" and (name in _HEADINGS or in_article and name == "section")
+            for value in hint[2].strip("\"'").split():
+                parts = {w.lower() for w in _PART.findall(value)}
+                words |= parts
+                self.aside = self.aside or not anchor and _names_aside(parts, in_article)
+        self.key = ".".join([name, *sorted(words)])
+
+
+def _names_aside(words: set[str], in_article: bool) -> bool:
+    """Whether a class, id or role of these words names an aside as a whole."""
+    asides = words & (_ASIDE_WORDS - {"header"} if in_article else _ASIDE_WORDS)
+    return bool(asides) and words - asides <= _LAYOUT_WORDS
 
 
 def parse(page: str) -> Element:
@@ -63,6 +86,8 @@ def parse(page: str) -> Element:
     Comments, scripts, styles and the like leave nothing.
     """
     root = Element("#page")
+    # Without an article element, the main element is the article.
+    article = "article" if _ARTICLE.search(page) else "main"
     stack, at = [root], 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -83,7 +108,7 @@ def parse(page: str) -> Element:
                 break
             if stack[depth].name in bound:
                 break
-        element = Element(name, token["attrs"])
+        element = Element(name, token["attrs"], any(e.name == article for e in stack))
         # An article's own header holds its title.
         if name == "header" and any(e.name in ("article", "main") for e in stack):
             element.aside = False

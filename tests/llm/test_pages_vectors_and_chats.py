@@ -66,6 +66,17 @@ def test_headings_and_sections_beside_the_longest_part_stay(spark, page):
     assert _text_on_all(spark, page.format(first, second), 2) == f"Title\n{first}\n{second}\nEnd"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_that_only_mention_an_aside_are_text(spark, tag):
+    page = (
+        f"<{tag}><div class='article-header'><h1>Title</h1></div><h2 id='related-work'>Related work</h2><h2 id='search'>Search</h2>"
+        "<section id='search-methods'><p>Methods</p></section><table class='share-prices'><tr><td>7</table>"
+        "<div class='share-buttons'>Share</div><div class='wide ad'>Buy</div><div role='search'>Find</div>"
+        f"<div class='cookie-notice'>Cookies</div></{tag}>"
+    )
+    assert _text_on_all(spark, page, 1) == "Title\nRelated work\nSearch\nMethods\n7"
+
+
 def test_wrappers_hold_optional_and_repeated_parts():
     from feedworks.llm.html_text import parse
     a, b = (wrappers.outline(parse(f"<div><h1>{t}</h1>{more}<p>x</p><p>y</p></div>"))
