@@ -1,14 +1,17 @@
-"""Remove passages that repeat across documents, found as runs of consecutive sentences.
+"""Remove passages that repeat across documents, found as runs of consecutive sentence parts.
 
-Every run of a few consecutive sentences gets a hash. Of all places where a run occurs,
-the first (smallest doc_id, then position) stays; in all others its sentences go. Runs
-overlap, so a long passage is found whatever surrounds it.
+Sentences are cut into parts of a few words at places that the words themselves select, so a
+passage is cut alike wherever it stands, also in the middle of longer sentences. Every run of
+a few consecutive parts gets a hash. Of all places where a run occurs, the first (smallest
+doc_id, then position) stays; in all others its parts go. Runs overlap, so a long passage is
+found whatever surrounds it.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,53 +23,79 @@ from feedworks.llm.common import saved
 
 _END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*")
 _WORD = re.compile(r"\S+\s*")
-#: Sentences with more words are cut after words that a hash selects, one in eight.
-_LONG = 24
-
-
-def sentence_ends(text: str) -> list[int]:
-    """End offsets of a text's sentences, white space after them included.
-
-    The cuts in very long sentences depend on the words alone, so equal passages are
-    cut alike wherever they stand.
+#: So many consecutive words hold at least one end of a part, and one start of a run. Copies of a
+#: passage share all but those near its own ends; so 51 words always hold a whole run of 12.
+PART_WINDOW, RUN_WINDOW = 8, 12
+
+
+def _lowest(marks: list[int], window: int) -> set[int]:
+    """Places of the lowest number in each stretch of `window` numbers."""
+    found, low = set(), -1
+    for last in range(window - 1, len(marks)):
+        first = last - window + 1
+        if low < first:
+            low = marks.index(min(marks[first:last + 1]), first)
+        elif marks[last] < marks[low]:
+            low = last
+        found.add(low)
+    return found
+
+
+def sentence_parts(text: str) -> tuple[list[int], set[int]]:
+    """End offsets of a text's sentence parts, white space after them included, and where runs start.
+
+    A part ends with its sentence, and after the word with the lowest hash of any PART_WINDOW
+    consecutive words of which none ends a sentence. Runs start with a sentence, and after the
+    lowest of any RUN_WINDOW such words.
     """
-    ends, start = [], 0
+    ends, heads, start = [], set(), 0
     for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
         if end == start:
             continue
-        if text.count(" ", start, end) > _LONG:
-            ends.extend(
-                m.end() for m in _WORD.finditer(text, start, end)
-                if m.end() < end and zlib.crc32(m[0].strip().encode()) % 8 == 0
-            )
+        heads.add(start)
+        words = text[start:end].lower().split()
+        if len(words) > PART_WINDOW:
+            marks = [zlib.crc32(w.encode("utf-8", "replace")) for w in words[:-1]]
+            cuts, far = _lowest(marks, PART_WINDOW), _lowest(marks, RUN_WINDOW)
+            for i, word in enumerate(_WORD.finditer(text, start, end)):
+                if i in cuts:
+                    ends.append(word.end())
+                    if i in far:
+                        heads.add(word.end())
         ends.append(end)
         start = end
-    return ends
+    return ends, heads
 
 
-def runs(text: str, sentences: int, words: int) -> tuple[list[int], list[tuple[int, int, int]]]:
-    """Sentence ends, and each run as (first sentence, sentence after the last, hash).
+def runs(text: str, parts: int, words: int) -> tuple[list[int], list[tuple[int, int, int]]]:
+    """Ends of the sentence parts, and each run as (first part, part after the last, hash).
 
-    A run is the shortest one from its first sentence that has at least so many
-    sentences and words. White space and case don't matter.
+    A run is the shortest one from its first part that has at least so many parts and
+    words; the last run is the shortest one up to the end of the text. White space and case
+    don't matter.
     """
-    ends = sentence_ends(text)
-    parts = [text[a:b].lower().split() for a, b in zip([0, *ends], ends)]
-    joined = [" ".join(p) for p in parts]
-    found, last, held = [], 0, 0
-    for first in range(len(parts)):
-        while last < len(parts) and (last - first < sentences or held < words):
-            held += len(parts[last])
+    ends, heads = sentence_parts(text)
+    starts = [0, *ends]
+    split = [text[a:b].lower().split() for a, b in zip(starts, ends)]
+    spans, tail, last, held = [], None, 0, 0
+    for first in range(len(split)):
+        while last < len(split) and (last - first < parts or held < words):
+            held += len(split[last])
             last += 1
-        if last - first < sentences or held < words:
+        if last - first < parts or held < words:
             break
-        found.append((first, last, xxhash.xxh3_64_intdigest(" ".join(joined[first:last]).encode())))
-        held -= len(parts[first])
-    return ends, found
+        if starts[first] in heads:
+            spans.append((first, last))
+        tail = first, len(split)
+        held -= len(split[first])
+    if tail and spans[-1:] != [tail]:
+        spans.append(tail)
+    joined = [" ".join(p) for p in split]
+    return ends, [(a, b, xxhash.xxh3_64_intdigest(" ".join(joined[a:b]).encode())) for a, b in spans]
 
 
 def _run_hashes(docs: DataFrame, sentences: int, words: int) -> DataFrame:
-    """One row for each run: hash, doc_id and place (CRC of the text, then first sentence)."""
+    """One row for each run: hash, doc_id and place (CRC of the text, then number of the run)."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +106,7 @@ def _run_hashes(docs: DataFrame, sentences: int, words: int) -> DataFrame:
                     found = runs(text, sentences, words)[1]
                     mark = zlib.crc32(text.encode()) << 31
                     rows.extend([i] * len(found))
-                    places.extend([mark | first for first, _, _ in found])
+                    places.extend([mark | run for run in range(len(found))])
                     values.extend([value - (1 << 63) for _, _, value in found])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, pa.int64()), part["doc_id"].take(pa.array(rows, pa.int64())),
@@ -91,14 +120,12 @@ def _run_hashes(docs: DataFrame, sentences: int, words: int) -> DataFrame:
     )
 
 
-def drop_repeated_spans(
-    docs: DataFrame, sentences: int = 2, words: int = 12, passage_words: int = 25
-) -> DataFrame:
-    """Cut repeated passages out of `text`; adds n_removed, the number of sentences cut.
+def drop_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12) -> DataFrame:
+    """Cut repeated passages out of `text`; adds n_removed, the number of sentences cut into.
 
-    A run has at least `sentences` sentences and `words` words. Neighbouring repeated runs
-    make up a passage; passages under `passage_words` words, such as a common greeting,
-    stay in every document.
+    A run has at least `sentences` sentences, or parts of them, and `words` words. All that
+    repeated runs cover goes. With the defaults, no passage of over 50 words that an earlier
+    place has stays whole; some words at either end of it can stay.
 
     `docs` needs doc_id and text. Keeps all rows and all other columns; existing columns
     named text and n_removed are replaced. A document that repeats earlier ones
@@ -122,10 +149,10 @@ def drop_repeated_spans(
     kind = pa.struct([("text", pa.string()), ("n", pa.int64())])
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, starts in batches:
+        for texts, found in batches:
             yield pa.array(
-                [_without(text, firsts, sentences, words, passage_words)
-                 for text, firsts in zip(texts.to_pylist(), starts.to_pylist(), strict=True)],
+                [_without(text, repeats, sentences, words)
+                 for text, repeats in zip(texts.to_pylist(), found.to_pylist(), strict=True)],
                 kind,
             )
 
@@ -141,27 +168,20 @@ def drop_repeated_spans(
     )
 
 
-def _without(
-    text: str | None, firsts: list[int] | None, sentences: int, words: int, passage_words: int
-) -> dict:
-    """The text without its passages that start a repeated run in one of the sentences `firsts`."""
-    if not firsts:
+def _without(text: str | None, repeats: list[int] | None, sentences: int, words: int) -> dict:
+    """The text without the runs with the numbers `repeats`."""
+    if not repeats:
         return {"text": text, "n": 0}
     ends, found = runs(text, sentences, words)
-    starts, wanted = [0, *ends], set(firsts)
-    passages: list[list[int]] = []
-    for first, last, _ in found:
-        if first in wanted:
-            if passages and first <= passages[-1][1]:
-                passages[-1][1] = last
-            else:
-                passages.append([first, last])
-    kept, at, gone = [], 0, 0
-    for first, last in passages:
-        if len(text[starts[first]:starts[last]].split()) >= passage_words:
-            kept.append(text[at:starts[first]])
-            at, gone = starts[last], gone + last - first
+    starts, wanted = [0, *ends], frozenset(repeats)
+    # Where a text repeats itself word for word, a run can overlap the first one, which stays.
+    stays = {value: last for run, (_, last, value) in enumerate(found) if run not in wanted}
+    gone: set[int] = set()
+    for run, (first, last, value) in enumerate(found):
+        if run in wanted:
+            gone.update(range(max(first, stays.get(value, 0)), last))
     if not gone:
         return {"text": text, "n": 0}
-    left = "".join([*kept, text[at:]])
-    return {"text": left.rstrip(), "n": gone}
+    left = "".join(text[starts[i]:end] for i, end in enumerate(ends) if i not in gone)
+    sentence_ends = [m.end() for m in _END.finditer(text)]
+    return {"text": left.rstrip(), "n": len({bisect_right(sentence_ends, starts[i]) for i in gone})}

@@ -144,6 +144,29 @@ def test_passages_without_punctuation_are_found(spark):
     assert first.text == texts[0] and len(second.text.split()) < 80 + 150
 
 
+def test_passages_inside_longer_sentences_are_found(spark):
+    texts = []
+    for seed in range(60):
+        passage = " ".join(_words(seed, 51))
+        texts += [f"{' '.join(_words(1000 + 2 * seed + i, 9))} {passage} {' '.join(_words(2000 + 2 * seed + i, 9))}." for i in (0, 1)]
+    w = _words(7, 51)
+    middle = f"{' '.join(w[:15])}. {' '.join(w[15:35])}. {' '.join(w[35:])}"
+    texts += [f"One more {middle} and on.", f"Another {middle} then off."]
+    rows = repeated_spans.drop_repeated_spans(_docs(spark, texts)).orderBy("doc_id").collect()
+    for first, second, text in zip(rows[::2], rows[1::2], texts[::2], strict=True):
+        assert (first.text, first.n_removed) == (text, 0)
+        assert second.n_removed and len(second.text.split()) <= 18 + 51 - 12
+
+
+def test_short_repeated_runs_go_and_their_first_place_stays(spark):
+    short = "Seven words are in this first sentence. Seven more words are in the second."
+    texts = [f"{_prose(1, 2)} {short} {_prose(2, 2)}", f"{_prose(3, 2)} {short} {_prose(4, 2)}", "la " * 40]
+    rows = repeated_spans.drop_repeated_spans(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0]
+    assert (rows[1].text, rows[1].n_removed) == (f"{_prose(3, 2)} {_prose(4, 2)}", 2)
+    assert rows[2].text == " ".join(["la"] * 12)
+
+
 # --- benchmark passages
 
 def test_passages_match_brute_force(spark):
