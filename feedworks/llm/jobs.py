@@ -12,6 +12,7 @@ from feedworks.llm import (
     ngram_join,
     quality,
     repeated_spans,
+    simhash,
     vector_search,
     wrappers,
 )
@@ -101,3 +102,8 @@ def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
             component, lambda x: F.floor(x.cast("double") * 1024).cast("bigint")).alias("vector"))
     )
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHashes of four-word runs differ in at most four bits."""
+    return simhash.near_fingerprints(read_table(spark, folder, "documents"), n=4, distance=4)
