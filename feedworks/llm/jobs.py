@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from feedworks.llm import (
     wrappers,
 )
 from feedworks.llm.common import held_out, read_table
+from feedworks.llm.token_alignment import alignment_report
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +110,17 @@ def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHashes of four-word runs differ in at most four bits."""
     return simhash.near_fingerprints(read_table(spark, folder, "documents"), n=4, distance=4)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Agreement of a byte-level and a piece tokenizer on every document.
+
+    `tokenizers` is the folder with their files; by default, the one that the environment
+    variable TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment_report(
+        read_table(spark, folder, "documents"),
+        os.path.join(tokenizers, "byte_bpe_50k.json"),
+        os.path.join(tokenizers, "piece_bpe_32k.model"),
+    )
