@@ -10,8 +10,11 @@ land in shared storage.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.plans import connections
 from feedworks.plans import flight_queries as fq
 from feedworks.plans import loads
 from feedworks.plans import network
@@ -517,3 +520,27 @@ GROUP BY 1, 2"""
 def flight_class_by_aerodrome(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic by flight class at public and at other aerodromes, asked in SQL."""
     return query_clean_flights(spark, folder, FLIGHT_CLASS_BY_AERODROME_SQL)
+
+
+# --- journeys ------------------------------------------------------------------
+
+def flight_leg_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every take-off of both periods with the minutes to its landing."""
+    return connections.flight_leg_times(_clean(spark, folder))
+
+
+def one_stop_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport pairs that only a change of planes joins, and on how many days."""
+    return connections.one_stop_connections(_clean(spark, folder))
+
+
+def airport_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days on which an airport reported nothing."""
+    return connections.reporting_gaps(_clean(spark, folder))
+
+
+def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each airport can be reached from the busiest one from July 2022 on."""
+    clean = clean_flights(FeedSet(spark, folder).read("flights_2022_h2"))
+    legs = connections.flight_leg_times(clean)
+    return connections.earliest_arrivals(legs, network.busiest_airport(clean), datetime(2022, 7, 1))
