@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.plans import connections
+from feedworks.plans import competition, connections
 from feedworks.plans import flight_queries as fq
 from feedworks.plans import loads
 from feedworks.plans import network
@@ -544,3 +544,10 @@ def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_flights(FeedSet(spark, folder).read("flights_2022_h2"))
     legs = connections.flight_leg_times(clean)
     return connections.earliest_arrivals(legs, network.busiest_airport(clean), datetime(2022, 7, 1))
+
+
+# --- listings on the map ---------------------------------------------------------
+
+def nearby_rental_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's daily rate beside those that other owners ask within ten kilometres."""
+    return competition.nearby_rental_rates(clean_rentals(FeedSet(spark, folder).rental_listings, extras=True))
