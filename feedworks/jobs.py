@@ -10,11 +10,11 @@ land in shared storage.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.plans import competition, connections
+from feedworks.plans import aircraft_summaries, competition, connections
 from feedworks.plans import flight_queries as fq
 from feedworks.plans import loads
 from feedworks.plans import network
@@ -551,3 +551,12 @@ def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def nearby_rental_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's daily rate beside those that other owners ask within ten kilometres."""
     return competition.nearby_rental_rates(clean_rentals(FeedSet(spark, folder).rental_listings, extras=True))
+
+
+def distinct_aircraft_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft models by airport for three ranges of days, from summaries of both periods."""
+    for feed in FLIGHT_FEEDS:
+        aircraft_summaries.summarise_delivery(clean_flights(FeedSet(spark, folder).read(feed)), feed)
+    return aircraft_summaries.distinct_aircraft(spark, [
+        (date(2021, 1, 1), date(2022, 6, 30)), (date(2021, 12, 20), date(2022, 1, 9)), (date(2022, 3, 5), date(2022, 3, 5)),
+    ])
