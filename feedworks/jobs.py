@@ -14,7 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.plans import aircraft_summaries, competition, connections
+from feedworks.plans import aircraft_summaries, connections, listing_places
 from feedworks.plans import flight_queries as fq
 from feedworks.plans import loads
 from feedworks.plans import network
@@ -275,6 +275,12 @@ def rental_location_grid(spark: SparkSession, folder: str) -> DataFrame:
     return rq.rental_location_grid(clean_rentals(FeedSet(spark, folder).rental_listings, extras=True))
 
 
+def listing_state_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's stated state beside the states that hold its position."""
+    f = FeedSet(spark, folder)
+    return listing_places.listing_states(f.rental_listings, f.read("us_state_borders"))
+
+
 def approx_distinct_owners_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct owners per state."""
     return rq.approx_distinct_owners_by_state(_analytics(spark, folder))
@@ -550,7 +556,7 @@ def earliest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearby_rental_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's daily rate beside those that other owners ask within ten kilometres."""
-    return competition.nearby_rental_rates(clean_rentals(FeedSet(spark, folder).rental_listings, extras=True))
+    return listing_places.nearby_rental_rates(clean_rentals(FeedSet(spark, folder).rental_listings, extras=True))
 
 
 def distinct_aircraft_by_range(spark: SparkSession, folder: str) -> DataFrame:

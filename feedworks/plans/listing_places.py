@@ -1,4 +1,4 @@
-"""Rental listings compared with those of other owners nearby."""
+"""Rental listings on the map: competitors nearby and the states that hold them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions import to_double
+from feedworks.operators.areas import area_index, with_areas
 from feedworks.operators.nearby import totals_within
 
 
@@ -35,3 +36,18 @@ def nearby_rental_rates(rentals: DataFrame, radius_km: float = 10.0) -> DataFram
     return listed.join(around, here).select(
         "owner_id", "make", "model", "latitude", "longitude", "rate_daily", "competitors", "avg_competitor_rate"
     )
+
+
+def listing_states(listings: DataFrame, borders: DataFrame) -> DataFrame:
+    """Compare each raw listing's state with the states whose borders hold its position.
+
+    `borders` has usps_state_abbreviation and geo_shape. states_here is NULL without a readable position;
+    agrees is NULL without that or a stated state.
+    """
+    lat, lon = to_double("location_latitude"), to_double("location_longitude")
+    placed = lat.between(-90, 90) & lon.between(-180, 180)
+    rows = listings.select("owner_id", "location_state", F.when(placed, lat).alias("latitude"), F.when(placed, lon).alias("longitude"))
+    index = area_index(borders.select(F.col("usps_state_abbreviation").alias("area"), F.col("geo_shape").alias("shape")))
+    return with_areas(rows, index, "latitude", "longitude", "states_here").withColumn(
+        "agrees", F.array_contains("states_here", F.col("location_state"))
+    )

@@ -9,7 +9,7 @@ import pytest
 
 from feedworks import jobs
 from feedworks.operators import nearby
-from feedworks.plans.competition import nearby_rental_rates
+from feedworks.plans.listing_places import nearby_rental_rates
 from tests.conftest import as_bag
 
 
