@@ -33,7 +33,7 @@ LANDING_DB = "landing_db"
 
 
 def landing_table(feed: str) -> str:
-    """Catalog table holding the latest raw snapshot of a feed."""
+    """Catalog view that shows the latest raw snapshot of a feed."""
     return f"{LANDING_DB}.{feed}"
 
 
@@ -59,7 +59,7 @@ def land_snapshots(feeds: Mapping[str, DataFrame]) -> dict[str, str]:
     tables = {feed: landing_table(feed) for feed in feeds}
     folders = {feed: wh.write_rows(df, tables[feed]) for feed, df in feeds.items()}
     for feed, df in feeds.items():
-        wh.point_at(df, tables[feed], folders[feed])
+        wh.publish(df, tables[feed], folders[feed])
     return tables
 
 

@@ -84,24 +84,50 @@ def _define(df: DataFrame, table: str, folder: str, partition_by: Sequence[str]
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
-def point_at(df: DataFrame, table: str, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def point_at(df: DataFrame, table: str, folder: str) -> DataFrame:
     """Make `table` show the rows in `folder`, written from `df`. Returns the table.
 
-    A table whose columns stay the same is repointed in one catalog operation; a new or
-    partitioned table, or one with new columns, is defined anew.
+    An existing table must have the same columns and no partitions; it changes in one
+    catalog operation. A missing one is created.
     """
     spark = df.sparkSession
-    exists = table_exists(spark, table)
-    if exists and not partition_by and schema_signature(spark.table(table)) == schema_signature(df):
+    if not table_exists(spark, table):
+        _define(df, table, folder)
+    else:
+        check_schema(df, table)
+        if any(c.isPartition for c in spark.catalog.listColumns(table)):
+            raise ValueError(f"{table} is partitioned; replace its partitions instead")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(table)
-    else:
-        if exists:
-            spark.sql(f"DROP TABLE {table}")
-        _define(df, table, folder, partition_by)
     return spark.table(table)
 
 
+def publish(df: DataFrame, name: str, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make the view `name` show the rows in `folder`, written from `df`. Returns the view.
+
+    Each version is a table of its own, so columns and partitions may change. The view moves to the new
+    version in one catalog operation; until then it shows the old one. Definitions of earlier
+    versions go afterwards, their files stay. A plain table of that name is kept under another one.
+    """
+    spark = df.sparkSession
+    db, short = _split(name)
+    database = db or spark.catalog.currentDatabase()
+    stem = f"{short}__v_"
+    earlier = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(stem.lower())]
+    version = f"{database}.{stem}{folder.rstrip('/').rsplit('/', 1)[1]}"
+    _define(df, version, folder, partition_by)
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {database}.{short}__table_{uuid.uuid4().hex[:8]}")
+    _show(spark, name, version)
+    for old in earlier:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{old}")
+    return spark.table(name)
+
+
+def _show(spark: SparkSession, name: str, version: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+
+
 def create_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> bool:
     """First load: create the database and a Parquet table filled with `df`.
 
@@ -135,12 +161,12 @@ def refresh_table(df: DataFrame, table: str) -> DataFrame:
     """
     if table_exists(df.sparkSession, table):
         check_schema(df, table)
-    return replace_table(df, table)
+    return point_at(df, table, write_rows(df, table))
 
 
-def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table whose columns may change between deliveries."""
-    return point_at(df, table, write_rows(df, table, partition_by), partition_by)
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace rows whose columns may change between deliveries; see `publish`."""
+    return publish(df, name, write_rows(df, name, partition_by), partition_by)
 
 
 def table_location(spark: SparkSession, table: str) -> str:

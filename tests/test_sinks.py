@@ -86,6 +86,33 @@ def test_replace_table_accepts_new_columns(spark):
     assert spark.table(t).columns == ["x", "y", "z"] and spark.table(t).count() == 3
 
 
+@pytest.mark.parametrize("step", ["_define", "_show"])
+@pytest.mark.parametrize("parts", [[], ["x"]])
+def test_a_stopped_replacement_leaves_the_old_rows(spark, monkeypatch, step, parts):
+    t = _name("stopped")
+    wh.replace_table(_rows(spark, 4), t, parts)
+
+    def broken(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stop:
+        stop.setattr(wh, step, broken)
+        with pytest.raises(RuntimeError):
+            wh.replace_table(_rows(spark, 2).withColumn("z", F.lit("new")), t, parts)
+    assert sorted((r.x, r.y) for r in spark.table(t).collect()) == sorted(map(tuple, _rows(spark, 4).collect()))
+    wh.replace_table(_rows(spark, 2).withColumn("z", F.lit("new")), t, parts)
+    assert spark.table(t).count() == 2 and "z" in spark.table(t).columns
+    names = [n.name for n in spark.catalog.listTables("sink_tests") if n.name.startswith(t.split(".")[1])]
+    assert len(names) == 2
+
+
+def test_a_plain_table_gives_way_to_a_view(spark):
+    t = _name("plain")
+    wh.create_table(_rows(spark, 3), t)
+    wh.replace_table(_rows(spark, 2), t)
+    assert spark.table(t).count() == 2
+
+
 def test_missing_delivery_fails_before_any_write(spark, odd_dir, tmp_path):
     sources = {
         "flights_2021": f"{odd_dir}/flights_2021.parquet",
