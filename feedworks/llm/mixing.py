@@ -1,11 +1,11 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in a random but repeatable order,
-repeated up to `max_epochs` times. A document's virtual finish time is the number
-of words its source has served up to and including it, divided by the source's
-weight. Serving documents by finish time and stopping when the budget is spent
-gives each source words in proportion to its weight; a source that runs out
-leaves its share to the others.
+repeated up to `max_epochs` times. A source's weight in the queue is its target: its
+share of the budget, in which sources too small for theirs have left the rest to the others. A
+document's virtual finish time is the number of words its source has served when half of it is,
+divided by that weight. All copies are sorted by finish time. At time t fair service has
+handed out t times the budget, so the queue is cut at time 1, for all sources at once.
 
 The running total of a source is taken in two steps: blocks of neighbouring rows are
 summed first, then rows are added up inside their block. A source that holds most of the
@@ -92,7 +92,7 @@ def fair_queue(
 
     Reads doc_id, text and source. Returns doc_id, size (words), source, source_size,
     target (words wanted from the source), epoch (1 for the first copy), finish (virtual
-    finish time) and served, sorted by finish, doc_id and epoch: the order of the mix.
+    finish time, NULL for sources without words) and served, sorted by finish, doc_id and epoch: the order of the mix.
     Copies beyond the budget are kept with served = false, so every document has a row.
     Rows without words are never served. Repeated rows count as documents of their own.
     An empty table gives an empty mix. The order depends only on doc_id and `seed`.
@@ -121,7 +121,7 @@ def fair_queue(
         sums.alias("s")
         .join(targets.alias("t"), same)
         .select(
-            "s.source", "block", "source_size", "weight", "target",
+            "s.source", "block", "source_size", "target",
             (
                 F.sum("block_size").over(Window.partitionBy("s.source").orderBy("block"))
                 - F.col("block_size")
@@ -135,16 +135,15 @@ def fair_queue(
         .join(starts.alias("b"), (F.col("d.block") == F.col("b.block"))
               & F.col("d.source").eqNullSafe(F.col("b.source")))
         .select(
-            "doc_id", "size", "d.source", "source_size", "weight", "target",
+            "doc_id", "size", "d.source", "source_size", "target",
             F.explode(F.sequence(F.lit(1), F.lit(max_epochs))).alias("epoch"),
             (F.col("before") + F.col("inside")).alias("served_words"),
         )
         .withColumn("until", (F.col("epoch") - 1) * F.col("source_size") + F.col("served_words"))
-        .withColumn("finish", F.col("until") / F.col("weight"))
-        # The budget is spent when every source is at its target. A document that crosses it
-        # is served if most of it lies before.
-        .withColumn("served", (F.col("size") > 0) & (F.col("until") - F.col("size") / 2 <= F.col("target")))
-        .drop("served_words", "weight", "until")
+        # Half of a document counts, so that a long one at the cut is served if most of it lies before.
+        .withColumn("finish", F.try_divide(F.col("until") - F.col("size") / 2, F.col("target")))
+        .withColumn("served", (F.col("size") > 0) & (F.col("finish") <= 1))
+        .drop("served_words", "until")
     )
     order = ("finish", "doc_id", "epoch", "size")
-    return saved(queued.repartitionByRange(blocks, *order).sortWithinPartitions(*order), "mix-order")
+    return saved(queued.orderBy(*order), "mix-order")

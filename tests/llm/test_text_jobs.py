@@ -57,6 +57,27 @@ def test_full_sources_leave_their_share_to_others(spark):
     assert targets[None] == pytest.approx(1980 / 3)
 
 
+def test_mix_equals_a_plain_queue(spark):
+    """A queue that serves one document at a time, by the clock of fair service."""
+    draw = random.Random(11)
+    rows = [(i, " ".join("w" * draw.choice([0, 1, 3, 40, 200])), draw.choice("aaaaabbc"), "x") for i in range(400)]
+    queue = mixing.fair_queue(spark.createDataFrame(rows, DOCS)).orderBy("finish", "doc_id", "epoch").collect()
+    sizes = {i: len(text.split()) for i, text, *_ in rows}
+    order = {r.doc_id: n for n, r in enumerate(queue) if r.epoch == 1}
+    waiting = {s: sorted((i for i, _, source, _ in rows if source == s), key=order.get) * 3 for s in "abc"}
+    targets = {r.source: r.target for r in queue}
+    given, served = dict.fromkeys("abc", 0), []
+    while any(waiting.values()):
+        clock, source = min(((given[s] + sizes[docs[0]] / 2) / targets[s], s) for s, docs in waiting.items() if docs)
+        if clock > 1:
+            break
+        doc = waiting[source].pop(0)
+        given[source] += sizes[doc]
+        if sizes[doc]:
+            served.append(doc)
+    assert sorted(r.doc_id for r in queue if r.served) == sorted(served)
+
+
 def test_mix_of_nothing(spark):
     assert mixing.fair_queue(_docs(spark, ["x"]).limit(0)).count() == 0
     assert mixing.fair_queue(_docs(spark, [None, ""])).where("served").count() == 0
