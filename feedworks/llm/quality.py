@@ -43,7 +43,8 @@ def term_counts(text: bytes | None, kinds: np.ndarray) -> np.ndarray:
     if len(x) > 2:
         same = (x[2:] == x[1:-1]) & (x[1:-1] == x[:-2]) & (x[2:] < _SPACE)
         x = np.concatenate([x[:2], x[2:][~same]])
-        codes = (x[:-2] << 10 | x[1:-1] << 5 | x[2:]) % TERMS
+        # The product mixes all 15 bits of the three kinds into the upper ones that are kept.
+        codes = (x[:-2] << 10 | x[1:-1] << 5 | x[2:]) * 40503 % 65536 * TERMS // 65536
         counts[:TERMS] = np.bincount(codes, minlength=TERMS)
     words = text.split()
     counts[TERMS] = sum(map(bytes.__eq__, words, words[1:]))
