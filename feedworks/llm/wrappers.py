@@ -6,8 +6,10 @@ of its own, with slots where the text differs from page to page. It starts as th
 outline of one page and is aligned with page after page of the same host: what only one
 side has becomes optional, neighbours of the same kind become one repeated element, and
 texts that differ become a slot. The part of the wrapper that holds the article tells
-where to read the text of each page. Text goes only where the markup shows that it is no part of
-the article, never because other pages have it too.
+where to read the text of each page. An article or main element is read as a whole, but for what
+its markup names an aside, whether or not other pages share its text. On sites without one, the slots
+and repeated elements show where the article is: what is the same on all pages before the first
+and after the last of them is the site's frame.
 
 Pages are aligned within each task first, then the tasks' wrappers with each other, so a
 host may have any number of pages.
@@ -19,12 +21,14 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.llm.common import saved
 from feedworks.llm.html_text import Element, blocks, parse
 
 #: Share of a page's text that a part must hold for link lists beside it to be menus.
@@ -41,7 +45,7 @@ _INLINE = frozenset("#page b i em strong a span u s small sub sup code mark font
 def outline(element: Element) -> dict:
     """The wrapper of a single element: key, pages, chars of text, fixed text or slot, parts.
 
-    `text` is a hash of the element's whole own text, `plain` tells whether there are words
+    `text` is a hash of the element's whole own text, `all` one of the text of its parts too; `plain` tells whether there are words
     outside links, and `frame` whether a menu, header or footer of the page stands in the element.
     """
     parts, own, plain, frame = [], [], False, False
@@ -57,10 +61,11 @@ def outline(element: Element) -> dict:
         else:
             parts.append(outline(item))
     text = " ".join(" ".join(own).split())
+    digest = lambda text: xxhash.xxh3_128_hexdigest(text.encode("utf-8", "replace")) if text else ""
     return {
         "key": element.key, "pages": 1, "chars": len(text) + sum(p["chars"] for p in parts),
         "plain": plain or any(p["plain"] for p in parts), "frame": frame,
-        "text": xxhash.xxh3_128_hexdigest(text.encode("utf-8", "replace")) if text else "",
+        "text": digest(text), "all": digest(text + "".join(p["all"] for p in parts)),
         "parts": _repeats(parts), "many": False, "maybe": False,
     }
 
@@ -101,21 +106,50 @@ def align(a: dict, b: dict) -> dict:
     return {
         "key": a["key"], "pages": a["pages"] + b["pages"], "chars": a["chars"] + b["chars"],
         "plain": a["plain"] or b["plain"], "frame": a["frame"] or b["frame"],
-        "text": a["text"] if a["text"] == b["text"] else _SLOT, "parts": _repeats(parts),
+        "text": a["text"] if a["text"] == b["text"] else _SLOT,
+        "all": a["all"] if a["all"] == b["all"] else _SLOT, "parts": _repeats(parts),
         "many": a["many"] or b["many"], "maybe": a["maybe"] or b["maybe"],
     }
 
 
-def main_part(wrapper: dict) -> tuple[list[str], list[list[str]]]:
-    """Path of keys to the part that holds the article, and paths below it to the page's menus.
+class Rule(NamedTuple):
+    """Where a site's pages hold the article: a path of keys, menus below it, and (path, `all`) of its frame."""
+
+    path: list[str]
+    menus: list[list[str]]
+    frame: list[tuple[list[str], str]]
+
+
+def main_part(wrapper: dict) -> Rule:
+    """The part that holds the article.
 
     The main element is taken if there is one, otherwise the article element with the
-    headings, paragraphs and sections beside it, otherwise the whole page.
+    headings, paragraphs and sections beside it, otherwise the page without the site's frame.
     """
-    nodes = _marked([wrapper]) or [wrapper]
+    marked = _marked([wrapper])
+    nodes = marked or [wrapper]
     while len(nodes) > 1 and nodes[-1]["key"] != "main" and _adds_article_blocks(*nodes[-2:]):
         nodes.pop()
-    return [n["key"] for n in nodes[1:]], list(_menus(nodes[-1]))
+    return Rule([n["key"] for n in nodes[1:]], list(_menus(nodes[-1])), [] if marked else list(_frame(wrapper)))
+
+
+def _frame(node: dict) -> Iterator[tuple[list[str], str]]:
+    """Parts with the same text on several pages before and after all that differs.
+
+    Headings and paragraphs right beside what differs belong to the article.
+    """
+    path: list[str] = []
+    while True:
+        parts = node["parts"]
+        article = [i for i, p in enumerate(parts) if p["all"] is _SLOT or p["pages"] < 2]
+        if not article or all(parts[i]["all"] is not _SLOT for i in article):
+            return
+        around = (*parts[:article[0]], *parts[article[-1] + 1:])
+        yield from (([*path, p["key"]], p["all"]) for p in around if p["key"].split(".")[0] not in _ARTICLE_BLOCKS)
+        node = parts[article[0]]
+        if len(article) > 1 or node["many"]:
+            return
+        path = [*path, node["key"]]
 
 
 def _marked(nodes: list[dict]) -> list[dict] | None:
@@ -159,16 +193,17 @@ def _at(element: Element, path: list[str]) -> list[Element]:
     return found
 
 
-def main_text(page: str | None, wrapper: tuple[list[str], list[list[str]]] | None) -> str:
-    """The article's blocks, one to a line. A page that the wrapper doesn't fit gets its own."""
+def main_text(page: str | None, rule: Rule | None) -> str:
+    """The article's blocks, one to a line. A page that the rule doesn't fit gets its own."""
     if not page:
         return ""
     tree = parse(page)
-    if wrapper is None or not (parts := _at(tree, wrapper[0])):
-        wrapper = main_part(outline(tree))
-        parts = _at(tree, wrapper[0])
-    menus = frozenset(id(e) for part in parts for path in wrapper[1] for e in _at(part, path))
-    return "\n".join(text for part in parts for text in blocks(part, menus))
+    if rule is None or not (parts := _at(tree, rule.path)):
+        rule = main_part(outline(tree))
+        parts = _at(tree, rule.path)
+    skipped = {id(e) for part in parts for path in rule.menus for e in _at(part, path)}
+    skipped |= {id(e) for path, text in rule.frame for e in _at(tree, path) if outline(e)["all"] == text}
+    return "\n".join(text for part in parts for text in blocks(part, frozenset(skipped)))
 
 
 def _merge(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
@@ -219,22 +254,25 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.drop("text", "wrapper").withColumn("host", host)
-    wrappers = infer_wrappers(pages)
+    rule = F.arrow_udf(_rules, "string")("wrapper").alias("wrapper")
+    # Written first, so that Spark knows the size and joins without moving the pages if it is small.
+    rules = saved(infer_wrappers(pages).select("host", rule), "page-rules")
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known: dict[str, tuple] = {}
-        for htmls, wrapper in batches:
-            texts = []
-            for page, rule in zip(htmls.to_pylist(), wrapper.to_pylist(), strict=True):
-                if rule not in known:
-                    if len(known) > 1000:
-                        known.clear()
-                    known[rule] = main_part(json.loads(rule)) if rule else None
-                texts.append(main_text(page, known[rule]))
-            yield pa.array(texts, pa.string())
+        for htmls, rules in batches:
+            known = {rule: Rule(*json.loads(rule)) if rule else None for rule in rules.unique().to_pylist()}
+            yield pa.array(
+                [main_text(page, known[rule]) for page, rule in zip(htmls.to_pylist(), rules.to_pylist(), strict=True)],
+                pa.string(),
+            )
 
     return (
-        pages.join(wrappers, "host", "left")
+        pages.join(rules, "host", "left")
         .withColumn("text", F.arrow_udf(extract, "string")("html", "wrapper"))
         .drop("host", "wrapper")
     )
+
+
+def _rules(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for wrappers in batches:
+        yield pa.array([json.dumps(main_part(json.loads(w))) for w in wrappers.to_pylist()], pa.string())

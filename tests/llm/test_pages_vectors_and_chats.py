@@ -45,6 +45,19 @@ def test_text_that_all_pages_share_stays_in_the_article(spark):
     assert _text_on_all(spark, page) == "T19\nBy our staff\nSummary\na19\nb19\nEnd 19"
 
 
+def test_sister_pages_show_where_an_unmarked_article_is(spark):
+    """Made-up pages whose names say nothing: only the other pages tell the site's own text from the article."""
+    page = ("<div class='one'>The Daily Example, since 1901</div><div><div>Fair today</div><div class='two'><h1>T{0}</h1>"
+            "<p>By our staff</p><p>Words {0} of news</p></div></div><div class='three'><p>All rights reserved</p></div>")
+    html = lambda i: f"<html><body>{page.format(i)}</body></html>"
+    found = _texts(spark, [(f"http://a.example/{i}", html(i)) for i in range(4)] + [("http://b.example/", html(9))])
+    assert [found[i] for i in range(4)] == [f"T{i}\nBy our staff\nWords {i} of news" for i in range(4)]
+    assert found[4].startswith("The Daily Example") and found[4].endswith("All rights reserved")
+    # Copies of one page say nothing about it.
+    found = _texts(spark, [("http://c.example/", html(1))] * 3)
+    assert found[0] == found[2] and "Words 1 of news" in found[0]
+
+
 def test_long_texts_that_start_alike_differ(spark):
     from feedworks.llm.html_text import parse
     opening = "word " * 60
