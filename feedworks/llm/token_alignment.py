@@ -8,9 +8,9 @@ ends. Within a group every token of one side is linked with every token of the o
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.common import saved
+from feedworks.llm.token_totals import SPLIT
 
 #: Bytes of text that are aligned at once; a longer text is aligned alone.
 BYTES_AT_ONCE = 1 << 20
@@ -55,25 +56,29 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer from the contents of its JSON file."""
+    """A byte-level BPE tokenizer from the contents of its JSON file.
+
+    Its ids must follow the order of its merges, so that they serve as ranks.
+    """
 
     def __init__(self, definition: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.encode_special_tokens = True
+        parts = json.loads(definition)
+        model, added = parts["model"], {t["content"] for t in parts["added_tokens"]}
         alphabet = byte_level_alphabet()
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, number in vocabulary.items():
-            if all(c in alphabet for c in token):
-                self.bytes[number] = bytes(alphabet[c] for c in token)
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in model["vocab"].items() if t not in added}
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's ids don't follow the order of its merges")
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.bytes[number] = token
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text after a space."""
-        found = self._tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [e.ids for e in found]
+        return [self._encoding.encode_ordinary(" " + t) for t in texts]
 
 
 class PieceTokenizer:
@@ -97,7 +102,7 @@ class PieceTokenizer:
 def _merge(tokens: list[list[int]], kept: list[int], starts: np.ndarray, lengths: np.ndarray) -> Tokens:
     """The kept texts' tokens in one row of bytes, in which text i begins at starts[i]."""
     sizes = [len(tokens[i]) for i in kept]
-    ids = np.fromiter((t for i in kept for t in tokens[i]), np.int64, sum(sizes))
+    ids = np.fromiter(chain.from_iterable(tokens[i] for i in kept), np.int64, sum(sizes))
     text = np.repeat(np.arange(len(kept)), sizes)
     # Texts follow each other without gaps, so the ends are a running sum.
     return Tokens(ids, text, starts[0] + np.cumsum(lengths[ids]))
@@ -112,10 +117,13 @@ def groups_of(a: Tokens, b: Tokens, lengths_a: np.ndarray, lengths_b: np.ndarray
     covering_b = pd.merge_asof(left, right, on="start", by="text")
     covering_a = pd.merge_asof(right, left, on="start", by="text")
     width = len(b.ids)
-    overlaps = np.unique(np.concatenate([
+    overlaps = np.concatenate([
         covering_b["a"].to_numpy() * width + covering_b["b"].to_numpy(),
         covering_a["a"].to_numpy() * width + covering_a["b"].to_numpy(),
-    ]))
+    ])
+    # Both halves are in order already, which a stable sort makes use of.
+    overlaps.sort(kind="stable")
+    overlaps = overlaps[np.r_[True, overlaps[1:] != overlaps[:-1]]]
     at_a, at_b = overlaps // width, overlaps % width
     last = a.end[at_a] == b.end[at_b]
     group = np.cumsum(last) - last
@@ -168,10 +176,14 @@ def _links(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarray) -> tu
     text[group_a] = a.text
     width_a, width_b = int(ids_a.max()) + 1, int(ids_b.max()) + 1
     keys = (text[in_a[left]] * width_a + ids_a[left]) * width_b + ids_b[right]
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    if large.any():
+        order = np.argsort(keys, kind="stable")
+        keys, times = keys[order], (times_a[left] * times_b[right])[order]
+    else:
+        keys.sort()
+        times = np.ones(len(keys), np.int64)
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    times = np.add.reduceat((times_a[left] * times_b[right])[order], first)
+    times = np.add.reduceat(times, first)
     keys = keys[first]
     ids = keys % (width_a * width_b)
     return keys // (width_a * width_b), (ids // width_b << 32) | ids % width_b, times
@@ -185,7 +197,7 @@ def _align(texts: list[str | None], a: ByteLevelTokenizer, b: PieceTokenizer,
     kept, sizes = [], []
     for at, i in enumerate(present):
         whole = b" " + texts[i].encode()
-        if all(b"".join([side.bytes[t] for t in tokens[at]]) == whole for side, tokens in ((a, tokens_a), (b, tokens_b))):
+        if all(b"".join(map(side.bytes.__getitem__, tokens[at])) == whole for side, tokens in ((a, tokens_a), (b, tokens_b))):
             kept.append(at)
             sizes.append(len(whole))
     rows = np.array([present[at] for at in kept], np.int64)
