@@ -3,7 +3,7 @@
 Sentences are cut into parts of a few words at places that the words themselves select, so a
 passage is cut alike wherever it stands, also in the middle of longer sentences. Every run of
 a few consecutive parts gets a hash. Of all places where a run occurs, the first (smallest
-doc_id, then position) stays; in all others its parts go. Runs overlap, so a long passage is
+doc_id, NULL last, then position) stays; in all others its parts go. Runs overlap, so a long passage is
 found whatever surrounds it.
 """
 
@@ -14,18 +14,20 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.common import saved
-
 _END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\s*\n\s*")
 _WORD = re.compile(r"\S+\s*")
 #: So many consecutive words hold at least one end of a part, and one start of a run. Copies of a
 #: passage share all but those near its own ends; so 51 words always hold a whole run of 12.
 PART_WINDOW, RUN_WINDOW = 8, 12
+#: Documents whose runs are compared with each other before they are shuffled.
+DOCS_AT_ONCE = 1000
 
 
 def _lowest(marks: list[int], window: int) -> set[int]:
@@ -94,29 +96,46 @@ def runs(text: str, parts: int, words: int) -> tuple[list[int], list[tuple[int,
     return ends, [(a, b, xxhash.xxh3_64_intdigest(" ".join(joined[a:b]).encode())) for a, b in spans]
 
 
+def _repeats_in(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the runs that an equal one of the same batch comes before: they repeat in any case.
+
+    Their hash gives way to one of their own. So a passage that most documents have sends one row
+    from each batch to the task for its hash, not one from each document.
+    """
+    order = pc.sort_indices(runs, sort_keys=[("hash", "ascending"), ("doc_id", "ascending"), ("place", "ascending")])
+    runs = runs.take(order)
+    hashes = runs["hash"].to_numpy(zero_copy_only=False)
+    repeat = np.r_[False, hashes[1:] == hashes[:-1]][:len(hashes)]
+    place = runs["place"].to_numpy(zero_copy_only=False)
+    own = (hashes.view(np.uint64) ^ (place.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.where(repeat, own, hashes)), runs["doc_id"], runs["place"], pa.array(repeat)],
+        ["hash", "doc_id", "place", "repeat"],
+    )
+
+
 def _run_hashes(docs: DataFrame, sentences: int, words: int) -> DataFrame:
-    """One row for each run: hash, doc_id and place (CRC of the text, then number of the run)."""
+    """One row for each run: hash, doc_id, place (CRC of the text, then number of the run), repeat."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                rows, places, values = [], [], []
-                for i, text in enumerate(part["text"].to_pylist()):
-                    found = runs(text, sentences, words)[1]
-                    mark = zlib.crc32(text.encode()) << 31
-                    rows.extend([i] * len(found))
-                    places.extend([mark | run for run in range(len(found))])
-                    values.extend([value - (1 << 63) for _, _, value in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, pa.int64()), part["doc_id"].take(pa.array(rows, pa.int64())),
-                     pa.array(places, pa.int64())],
-                    ["hash", "doc_id", "place"],
-                )
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, len(b), DOCS_AT_ONCE)):
+            rows, places, marks = [], [], []
+            for i, text in enumerate(batch["text"]):
+                text = text.as_py()
+                found = runs(text, sentences, words)[1]
+                mark = zlib.crc32(text.encode()) << 31
+                rows.append(np.full(len(found), i))
+                places.append(np.arange(len(found)) + mark)
+                marks.append(np.array([value for _, _, value in found], np.uint64))
+            rows, places, marks = map(np.concatenate, (rows, places, marks))
+            yield _repeats_in(pa.RecordBatch.from_arrays(
+                [pa.array(marks.view(np.int64)), batch["doc_id"].take(pa.array(rows)), pa.array(places)],
+                ["hash", "doc_id", "place"],
+            ))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.where("text is not null").select("doc_id", "text").mapInArrow(
-        hashes, f"hash bigint, doc_id {kind}, place bigint"
+        hashes, f"hash bigint, doc_id {kind}, place bigint, repeat boolean"
     )
 
 
@@ -133,15 +152,11 @@ def drop_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12) ->
     so are NULL and empty texts and those shorter than a passage. Rows equal in doc_id and
     text are one document and get the same text.
     """
-    found = saved(_run_hashes(docs, sentences, words), "span-hashes")
-    repeated = (
-        found.groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("hash", "first")
-    )
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "place")
+    first = F.min(F.when(~F.col("repeat"), place)).over(Window.partitionBy("hash"))
     cuts = (
-        found.join(repeated, "hash")
-        .where(F.struct("doc_id", "place") != F.col("first"))
+        _run_hashes(docs, sentences, words).withColumn("first", first)
+        .where(F.col("repeat") | (place != F.col("first")))
         .groupBy("doc_id", F.shiftright("place", 31).alias("mark"))
         .agg(F.collect_list(F.col("place").bitwiseAND((1 << 31) - 1).cast("int")).alias("cuts"))
         .withColumnRenamed("doc_id", "cut_doc")
@@ -150,17 +165,18 @@ def drop_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12) ->
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
-            yield pa.array(
-                [_without(text, repeats, sentences, words)
-                 for text, repeats in zip(texts.to_pylist(), found.to_pylist(), strict=True)],
-                kind,
-            )
+            # Built in parts, so that the texts of a whole batch are never Python strings at once.
+            parts = [pa.array([], kind)]
+            for at in range(0, len(texts), 200):
+                some = zip(texts.slice(at, 200).to_pylist(), found.slice(at, 200).to_pylist(), strict=True)
+                parts.append(pa.array([_without(text, repeats, sentences, words) for text, repeats in some], kind))
+            yield pa.concat_arrays(parts)
 
     columns = [c for c in docs.columns if c != "n_removed"]
     kept = F.arrow_udf(cut, "struct<text:string,n:bigint>")(F.col("d.text"), F.col("c.cuts"))
     return (
         docs.alias("d")
-        .join(cuts.alias("c"), (F.col("d.doc_id") == F.col("c.cut_doc"))
+        .join(cuts.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.cut_doc"))
               & (F.crc32(F.col("d.text").cast("binary")) == F.col("c.mark")), "left")
         .select(*[F.col(f"d.`{c}`") for c in columns if c != "text"], kept.alias("kept"))
         .select(*[F.col("kept.text") if c == "text" else F.col(f"`{c}`") for c in columns],
