@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def values(column: pa.Array, at_once: int = 200) -> Iterator[Any]:
+    """The Python values of an Arrow column, made a few at a time, so that long texts don't pile up."""
+    for at in range(0, len(column), at_once):
+        yield from column.slice(at, at_once).to_pylist()
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that models never learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2

@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.llm.common import values
+
 #: ASCII letters and digits and all other scripts make words; A-Z count as a-z.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -106,7 +108,7 @@ def _searcher(items: Broadcast, window: int) -> Callable[[Column, Column], Colum
         for texts, earlier in batches:
             found = [
                 search_text(text, tables, before)
-                for text, before in zip(texts.to_pylist(), earlier.to_pylist(), strict=True)
+                for text, before in zip(values(texts), values(earlier), strict=True)
             ]
             yield pa.array(found, FOUND)
 

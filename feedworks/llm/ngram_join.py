@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.common import LOWER_ASCII, saved
+from feedworks.llm.common import LOWER_ASCII, saved, values
 from feedworks.llm.linking import components
 
 #: Cells of the table that estimates how many documents hold an n-gram.
@@ -43,7 +43,7 @@ class WordHashes(dict):
     """Hashes of words, remembered until there are too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -76,7 +76,7 @@ def _cell_counts(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts, waiting = WordHashes(), np.zeros(CELLS, np.int64), []
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in values(batch.column(0)):
                 waiting.append(_cell(ngram_set(text, n, hashes)))
                 if len(waiting) == 1000:
                     counts += np.bincount(np.concatenate(waiting), minlength=CELLS)
@@ -111,7 +111,7 @@ def _sets(docs: DataFrame, n: int, similarity: Fraction) -> DataFrame:
         hashes, rank = WordHashes(), counts.value
         for batch in batches:
             sizes, signatures, heads, picks = [], [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in values(batch.column(1)):
                 grams = ngram_set(text, n, hashes)
                 sizes.append(len(grams))
                 signatures.append(xxhash.xxh3_128_digest(grams.tobytes()))
@@ -242,7 +242,7 @@ def _verifier(n: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch
         hashes, last, grams = WordHashes(), None, np.empty(0, np.uint64)
         for batch in batches:
             keep = []
-            columns = (batch.column(c).to_pylist() for c in ("text", "other", "steps"))
+            columns = (values(batch.column(c)) for c in ("text", "other", "steps"))
             for text, other, steps in zip(*columns, strict=True):
                 if text != last:
                     last, grams = text, ngram_set(text, n, hashes)
