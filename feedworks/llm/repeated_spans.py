@@ -173,7 +173,9 @@ def drop_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 12) ->
             yield pa.concat_arrays(parts)
 
     columns = [c for c in docs.columns if c != "n_removed"]
-    kept = F.arrow_udf(cut, "struct<text:string,n:bigint>")(F.col("d.text"), F.col("c.cuts"))
+    # Not deterministic for Spark, or it would cut all texts once more for a filter on the result.
+    cut_text = F.arrow_udf(cut, "struct<text:string,n:bigint>").asNondeterministic()
+    kept = cut_text(F.col("d.text"), F.col("c.cuts"))
     return (
         docs.alias("d")
         .join(cuts.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.cut_doc"))
