@@ -231,7 +231,7 @@ def rental_analytics(raw_rentals: DataFrame, raw_states: DataFrame) -> DataFrame
 
     A left join on the exact code: an unknown code gives a NULL name and a code
     listed twice in the lookup gives two rows. The lookup is small and fixed in
-    size, so it is broadcast after a row-count check.
+    size; Spark broadcasts it if that allows.
     """
     rentals = clean_rentals(raw_rentals)
     states = clean_states(raw_states)

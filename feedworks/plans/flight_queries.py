@@ -5,7 +5,7 @@ kept) and, where needed, the raw aerodrome directory. Aggregations group first
 so Spark combines partial results on the map side before any shuffle; windows
 and ranks run only over the already aggregated rows, where a partition holds
 at most one row per airport or day. Lookups against the directory (a fixed
-size feed) are broadcast after a row-count check.
+size feed) are left to Spark, which broadcasts them if their size allows.
 
 Each `*_SQL` constant states the query in DuckDB SQL over views named after
 the feeds; tests compare the Spark result with it.
