@@ -14,7 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.plans import aircraft_summaries, connections, listing_places
+from feedworks.plans import aircraft_summaries, change_drivers, connections, listing_places
 from feedworks.plans import flight_queries as fq
 from feedworks.plans import loads
 from feedworks.plans import network
@@ -566,3 +566,10 @@ def distinct_aircraft_by_range(spark: SparkSession, folder: str) -> DataFrame:
     return aircraft_summaries.distinct_aircraft(spark, [
         (date(2021, 1, 1), date(2022, 6, 30)), (date(2021, 12, 20), date(2022, 1, 9)), (date(2022, 3, 5), date(2022, 3, 5)),
     ])
+
+
+def passenger_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What accounts for the change in passengers between the first halves of 2021 and 2022."""
+    first_half = lambda year: (date(year, 1, 1), date(year, 6, 30))
+    found = change_drivers.passenger_change(_clean(spark, folder), first_half(2021), first_half(2022))
+    return found.withColumnsRenamed({"before": "passengers_2021", "after": "passengers_2022"})

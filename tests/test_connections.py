@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from feedworks import jobs
-from feedworks.plans import connections
+from feedworks.plans import change_drivers, connections
 from feedworks.plans.cleaning import FLIGHT_COLUMNS
 from tests.conftest import as_bag, assert_same_rows, duck
 
@@ -15,6 +15,7 @@ QUERIES = [
     (jobs.flight_leg_times, connections.FLIGHT_LEG_TIMES_SQL),
     (jobs.one_stop_connections, connections.ONE_STOP_CONNECTIONS_SQL),
     (jobs.airport_reporting_gaps, connections.REPORTING_GAPS_SQL),
+    (jobs.passenger_change_drivers, change_drivers.PASSENGER_CHANGE_SQL),
 ]
 
 
@@ -117,3 +118,11 @@ def test_earliest_arrivals_by_hand(spark):
     ], "origin string, destination string, fecha date, horaUTC string, minutes int")
     got = connections.earliest_arrivals(legs, "A", datetime(2022, 3, 1, 10)).collect()
     assert as_bag(got) == as_bag([("B", date(2022, 3, 1), "11:00", 60), ("C", date(2022, 3, 2), "12:01", 1561)])
+
+
+def test_a_change_that_evens_out_has_no_shares(spark):
+    """Made-up movements: one more passenger at A, one less at B."""
+    clean = movements(spark, [(1, None, "up", "A", None), (2, None, "up", "B", None)])
+    days = [(date(2022, 3, d), date(2022, 3, d)) for d in (2, 1)]
+    rows = [r for r in change_drivers.passenger_change(clean, *days).collect() if r.dimension == "aeropuerto"]
+    assert as_bag(rows) == as_bag([("aeropuerto", "A", 0, 1, 1, None), ("aeropuerto", "B", 1, 0, -1, None)])
