@@ -29,10 +29,11 @@ def rates(listings) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("compared", [1024, 4])
-def test_crowds_poles_and_the_date_line(spark, monkeypatch, compared):
+@pytest.mark.parametrize(("compared", "in_tile"), [(1024, 0), (4, 0), (4, 250_000)])
+def test_crowds_poles_and_the_date_line(spark, monkeypatch, compared, in_tile):
     """Made-up listings: a city with most of them, one address with many, both poles, the 180th meridian."""
     monkeypatch.setattr(nearby, "COMPARED_PAIRS", compared)
+    monkeypatch.setattr(nearby, "TILE_PLACES", in_tile)
     draw = random.Random(5)
     spots = [(40 + draw.gauss(0, 0.06), -100 + draw.gauss(0, 0.08)) for _ in range(250)] + [(40.02, -100.01)] * 60
     spots += [(lat, draw.uniform(-180, 180)) for lat in (89.95, -89.97, 90.0, -90.0) for _ in range(12)]
