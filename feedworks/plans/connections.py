@@ -96,10 +96,12 @@ def one_stop_connections(clean: DataFrame) -> DataFrame:
 
     Flights come down to their distinct routes and minutes first. Landings and take-offs
     then meet by airport and stretch of LONGEST_WAIT minutes, so even the busiest airport is spread over all of its days.
+    Pairs with a direct flight are dropped where they meet, before any match is shuffled. There are at most
+    as many as pairs of airports, whatever the number of flights, so each task holds them all.
     """
     regular = clean.where("clase_de_vuelo = 'Regular' and origen_destino is not null")
-    pair = lambda a, b: F.array_sort(F.array(a, b)).alias("pair")
-    direct = regular.select(pair("aeropuerto", "origen_destino")).distinct()
+    links = regular.select(F.col("aeropuerto").alias("origin"), F.col("origen_destino").alias("destination")).distinct()
+    direct = links.union(links.select("destination", "origin")).distinct()
     moves = _timed(regular).where("aeropuerto != origen_destino").select(
         "tipo_de_movimiento", F.col("aeropuerto").alias("via"), F.col("origen_destino").alias("other"), "at"
     ).distinct()
@@ -116,12 +118,12 @@ def one_stop_connections(clean: DataFrame) -> DataFrame:
     return (
         landings.join(takeoffs, ["via", "stretch"])
         .where(wait.between(SHORTEST_WAIT, LONGEST_WAIT) & (F.col("origin") != F.col("destination")))
+        .join(F.broadcast(direct), ["origin", "destination"], "left_anti")
         # One row for each day first; a later count of distinct days would shuffle every match.
         .groupBy("origin", "via", "destination", F.floor(F.col("landed") / DAY).alias("day"))
         .agg(F.min(wait).alias("wait"))
         .groupBy("origin", "via", "destination")
         .agg(F.count("*").alias("days"), F.min("wait").cast("int").alias("shortest_wait"))
-        .withColumn("pair", pair("origin", "destination")).join(direct, "pair", "left_anti").drop("pair")
     )
 
 
