@@ -1,6 +1,6 @@
 """Feed quality reports, quarantine splits and directory consistency checks.
 
-Quality counts are computed in one pass: rows are first grouped on every raw
+Quality counts are computed in one pass: rows are first grouped by a digest of every raw
 column (identical rows collapse on the map side), each distinct row carries
 its check flags and multiplicity, and a final aggregation sums them. The same
 pass yields the number of repeated rows.
@@ -102,15 +102,16 @@ def rental_checks() -> dict[str, Column]:
 def check_counts(raw: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     """One row per check: how many raw rows it flags, plus 'rows' and 'repeated_rows'.
 
-    Rows are grouped on all columns (NULL equals NULL) so repeated rows
-    collapse before the shuffle; flags are evaluated once per distinct row and
-    weighted by its multiplicity.
+    Repeated rows have the same 128-bit digest (NULL equals NULL) and collapse before the
+    shuffle. Digests and flags are short, so a task can group many different rows.
     """
-    grouped = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
+    # With its length before it, each value keeps its place; NULL differs from any text.
+    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns]
+    whole = F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts])
+    bits = sum((F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(checks.values())), F.lit(0))
+    grouped = raw.groupBy(F.unhex(F.md5(whole)).alias("__row"), bits.alias("__flags")).agg(F.count(F.lit(1)).alias("__n"))
     flagged = grouped.select(
-        "__n", *[_true(cond).alias(name) for name, cond in checks.items()]
+        "__n", *[(F.col("__flags").bitwiseAND(1 << i) != 0).alias(name) for i, name in enumerate(checks)]
     )
     totals = flagged.agg(
         F.sum("__n").cast("bigint").alias("rows"),
