@@ -68,3 +68,18 @@ def test_top_k_uses_take_ordered(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_direct_pairs_are_dropped_before_matches_are_grouped(spark, small_dir):
+    p = plan(jobs.one_stop_connections(spark, small_dir))
+    assert 0 < p.index("HashAggregate") < p.index("LeftAnti")
+
+
+def test_quality_report_groups_digests_instead_of_whole_rows(spark, small_dir):
+    p = plan(jobs.flight_feed_quality_report(spark, small_dir))
+    assert "partial_count" in p and "HashAggregate(keys=[fecha" not in p
+
+
+def test_rows_are_dealt_out_before_repeats_are_removed(spark, small_dir):
+    p = plan(jobs.distinct_flights(spark, small_dir))
+    assert p.count("Exchange hashpartitioning") == 2
