@@ -56,15 +56,17 @@ def match_flight_files(
         earlier = _waiting(spark, table, batch_id - 1)
         if earlier is not None:
             rows = rows.unionByName(earlier)
+        # Kept before the filter; below it, dates would be parsed once for the filter and once for the rows.
+        kept = rows.persist()
         at = minute_of(F.col("fecha"), F.col("horaUTC"))
-        rows = rows.where(at.isNotNull() & F.col("origen_destino").isNotNull()).persist()
+        rows = kept.where(at.isNotNull() & F.col("origen_destino").isNotNull())
         newest = rows.select(F.max(at)).first()[0] or 0
         open_from = newest - latest_days * DAY - LONGEST_FLIGHT
         settled = flight_leg_times(rows).where(at <= open_from)
         wh.merge_partition(settled, table, BATCH, batch_name(checkpoint, batch_id))
         waiting = rows.where(at > open_from).withColumn("after", F.lit(batch_id).cast("bigint"))
         wh.merge_partition(waiting, _waiting_table(table), _WAITING_SLOT, str(batch_id % 2))
-        rows.unpersist()
+        kept.unpersist()
 
     return each_batch(spark, incoming, checkpoint, FLIGHT_STREAM_SCHEMA, FLIGHT_HEADERS, match,
                       max_files_per_trigger, max_batches)
