sort_flights_newest_first: break ties by time and airport before the row hash

Symptom: Sorting took more than half of the query's processor time, far more than reading and parsing the rows.
Evidence: Rows of one date were told apart only by a hash of all ten columns, which the sort worked out anew for both rows of every comparison; the sort stage took 49 of 84 task seconds on 6.2 million rows.
Fix: Within a date, rows are now ordered by time (latest first) and airport; the hash is only worked out for rows that are equal in these.
Effect: at 1 GB of input CPU 1708 -> 1132 s, shuffle 3.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9062 -> 6520 s, shuffle 22.08 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 7.34 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1679 -> 1178 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -553,8 +553,12 @@ DISTINCT_FLIGHTS_SQL = with_clean_flights("SELECT DISTINCT * FROM clean")
 
 
 def sort_flights_newest_first(clean: DataFrame) -> DataFrame:
-    """All clean rows, newest date first, undated rows last."""
-    return newest_first(clean, "fecha")
+    """All clean rows, newest date first, undated rows last; within a date the latest time first.
+
+    Time and airport tell most rows of a date apart, so the sort seldom has to hash whole rows
+    to compare two of them.
+    """
+    return newest_first(clean, "fecha", F.col("horaUTC").desc_nulls_last(), "aeropuerto")
 
 
 def approx_distinct_aircraft(clean: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -106,6 +106,16 @@ def test_sort_order_newest_first(spark, odd_dir):
     assert dated == sorted(dated, reverse=True)
 
 
+def test_rows_of_a_date_are_sorted_by_time_and_airport(spark, odd_dir):
+    rows = jobs.sort_flights_newest_first(spark, odd_dir).collect()
+    assert Counter(rows) == Counter(_clean(spark, odd_dir).collect())
+    days = {}
+    for r in rows:
+        days.setdefault(r.fecha, []).append((r.horaUTC is None, -int((r.horaUTC or "0").replace(":", "")), r.aeropuerto))
+    assert any(len(set(d)) > 1 for d in days.values())
+    assert all(d == sorted(d) for d in days.values())
+
+
 def test_rate_model_beats_baseline_on_held_out_owners(spark, medium_dir):
     row = jobs.rate_model(spark, medium_dir).first()
     assert row.test_rows > 0
