@@ -23,10 +23,14 @@ LONGEST_FLIGHT = 720
 SHORTEST_WAIT, LONGEST_WAIT = 60, 240
 
 
+def minute_of_day(clock: Column) -> Column:
+    """Minutes from midnight to an 'HH:mm' time."""
+    return F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 4, 2).cast("int")
+
+
 def minute_of(day: Column, clock: Column) -> Column:
     """Minutes from 1970-01-01 00:00 to a day and its 'HH:mm' time; NULL if either is missing."""
-    hours, minutes = F.substring(clock, 1, 2).cast("int"), F.substring(clock, 4, 2).cast("int")
-    return F.unix_date(day).cast("bigint") * DAY + hours * 60 + minutes
+    return F.unix_date(day).cast("bigint") * DAY + minute_of_day(clock)
 
 
 def _timed(clean: DataFrame) -> DataFrame:
@@ -45,27 +49,37 @@ def flight_leg_times(clean: DataFrame) -> DataFrame:
     one. Rows without a date, time or other end are left out; repeats stay.
 
     Each row joins the others of its route, operator, aircraft and day; a landing before
-    noon also joins those of the day before. So the many rows without an operator spread
-    over routes and days, and one shuffle and sort finds all landings.
+    noon also joins those of the day before, as one after midnight. So the many rows without an
+    operator spread over routes and days, and one shuffle and sort finds all landings. Rows are
+    shuffled with a single time each, take-offs with their text and landings with their minute;
+    what the comparison needs besides is worked out afterwards.
     """
     takeoff = F.col("tipo_de_movimiento") == TAKEOFF
-    here, there, day = F.col("aeropuerto"), F.col("origen_destino"), F.unix_date("fecha")
-    days = F.when(takeoff | (F.col("at") % DAY >= LONGEST_FLIGHT), F.array(day)).otherwise(F.array(day, day - 1))
-    rows = _timed(clean).select(
-        F.when(takeoff, here).otherwise(there).alias("origin"),
-        F.when(takeoff, there).otherwise(here).alias("destination"),
-        "fecha", "horaUTC", "aerolinea_nombre", "aeronave", "at",
-        F.when(~takeoff, F.col("at")).alias("landing"), F.explode(days).alias("day"),
+    here, there = F.col("aeropuerto"), F.col("origen_destino")
+    landed = minute_of_day(F.col("horaUTC"))
+    landings = (
+        F.when(takeoff, F.array(F.lit(None).cast("int")))
+        .when(landed >= LONGEST_FLIGHT, F.array(landed))
+        .otherwise(F.array(landed, landed + DAY))
     )
-    later = (
-        Window.partitionBy("origin", "destination", "aerolinea_nombre", "aeronave", "day")
-        .orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    flight = ["fecha", "origin", "destination", "aerolinea_nombre", "aeronave"]
+    rows = (
+        _timed(clean).withColumn("landing", F.explode(landings))
+        .select(
+            F.when(F.col("landing") >= DAY, F.date_sub("fecha", 1)).otherwise(F.col("fecha")).alias("fecha"),
+            F.when(takeoff, here).otherwise(there).alias("origin"),
+            F.when(takeoff, there).otherwise(here).alias("destination"),
+            "aerolinea_nombre", "aeronave", F.when(takeoff, F.col("horaUTC")).alias("horaUTC"), "landing",
+        )
+        .repartition(*flight)
+        .withColumn("at", F.coalesce("landing", minute_of_day(F.col("horaUTC"))))
     )
+    later = Window.partitionBy(*flight).orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
     minutes = F.col("next") - F.col("at")
     return (
         rows.withColumn("next", F.min("landing").over(later)).where("landing is null")
         .select("origin", "destination", "fecha", "horaUTC", "aerolinea_nombre", "aeronave",
-                F.when(minutes <= LONGEST_FLIGHT, minutes).cast("int").alias("minutes"))
+                F.when(minutes <= LONGEST_FLIGHT, minutes).alias("minutes"))
     )
 
 

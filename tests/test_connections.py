@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedworks import jobs
 from feedworks.plans import change_drivers, connections
@@ -59,6 +60,18 @@ def test_leg_times_by_hand(spark):
     ])
 
 
+def test_leg_times_before_1970(spark):
+    """Made-up movements over a night, one of them without an aircraft, moved back by 60 years."""
+    clean = movements(spark, [
+        (1, "13:00", "up", "A", "B"), (2, "00:59", "down", "B", "A"), (2, "01:00", "down", "B", "A"),
+        (1, "23:59", "up", "A", "B", "Op", None), (2, "11:59", "down", "B", "A", "Op", None), (2, "11:58", "up", "A", "B", "Op", None),
+    ]).withColumn("fecha", F.add_months("fecha", -720))
+    got = [(r.fecha, r.horaUTC, r.aeronave, r.minutes) for r in connections.flight_leg_times(clean).collect()]
+    assert as_bag(got) == as_bag([
+        (date(1962, 3, 1), "13:00", "Jet", 719), (date(1962, 3, 1), "23:59", None, 720), (date(1962, 3, 2), "11:58", None, 1),
+    ])
+
+
 def test_connections_by_hand(spark):
     """Made-up movements: both limits, a night between, direct flights without a date, other classes."""
     clean = movements(spark, [

@@ -83,3 +83,9 @@ def test_quality_report_groups_digests_instead_of_whole_rows(spark, small_dir):
 def test_rows_are_dealt_out_before_repeats_are_removed(spark, small_dir):
     p = plan(jobs.distinct_flights(spark, small_dir))
     assert p.count("Exchange hashpartitioning") == 2
+
+
+def test_movements_are_shuffled_with_one_time_each(spark, small_dir):
+    above, below = plan(jobs.flight_leg_times(spark, small_dir)).split("Exchange", 1)
+    assert " AS at#" in above and " AS at#" not in below
+    assert "Exchange" not in below
